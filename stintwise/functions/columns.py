@@ -132,9 +132,15 @@ def sorted_unit(slots: list[str]) -> Column:
     return F.array_sort(side_players(slots))
 
 
+def strip_spaces(text: Column) -> Column:
+    """Text without leading or trailing white space (Unicode-aware)."""
+    return F.regexp_replace(text, r"(?U)^\s+|\s+$", "")
+
+
 def player_label(name: Column, surname: Column) -> Column:
-    """First letter of the trimmed first name, '. ', trimmed surname."""
-    return F.concat(F.substring(F.trim(name), 1, 1), F.lit(". "), F.trim(surname))
+    """First letter of the stripped first name, '. ', stripped surname; NULL
+    when either is NULL.  Letters are counted as characters, not bytes."""
+    return F.concat(F.substring(strip_spaces(name), 1, 1), F.lit(". "), strip_spaces(surname))
 
 
 def point_value(new_type: Column) -> Column:

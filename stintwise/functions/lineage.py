@@ -8,17 +8,25 @@ no checkpoint folder is configured the result is only persisted.
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 
 def checkpoint_dir(spark) -> str | None:
-    """The session's checkpoint folder, registering spark.checkpoint.dir if needed."""
+    """The session's checkpoint folder, registering spark.checkpoint.dir if needed.
+
+    Only a local-mode session without the setting gets a fresh temporary
+    folder of its own; a cluster session without it gets None.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not configured and sc.master.startswith("local"):
+        configured = tempfile.mkdtemp(prefix="stintwise-")
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir()

@@ -18,6 +18,7 @@ from stintwise.functions.columns import (
     per_100,
     strict_sum,
 )
+from stintwise.operators.lineups import roll_up, strict
 from stintwise.sources.schemas import SLOTS
 
 CONTEXT = ["game_type", "game_phase"]
@@ -67,9 +68,34 @@ def net_stints(enriched: DataFrame) -> DataFrame:
     return _net_columns(agg).select(*NET_STINT_COLUMNS)
 
 
+def _strict_from_facts(facts: DataFrame, keys: list[str]) -> DataFrame:
+    return facts.select(
+        *keys,
+        strict("home_count").alias("home_possessions"),
+        strict("away_count").alias("away_possessions"),
+        strict("home_delta").alias("home_points"),
+        strict("away_delta").alias("away_points"),
+    )
+
+
+def net_stints_from_facts(facts: DataFrame) -> DataFrame:
+    """Net stints rolled up from lineup facts of any finer grain."""
+    return _net_columns(_strict_from_facts(roll_up(facts, []), SLOTS)).select(*NET_STINT_COLUMNS)
+
+
+def context_stints_from_facts(facts: DataFrame) -> DataFrame:
+    """Context stints rolled up from lineup facts that carry the context."""
+    agg = _strict_from_facts(roll_up(facts, CONTEXT), CONTEXT + SLOTS)
+    return _context_columns(agg)
+
+
 def context_stints(enriched: DataFrame) -> DataFrame:
     """Stints split by game type and game phase with each side's offensive rating."""
     agg = enriched.groupBy(*CONTEXT, *SLOTS).agg(*_strict_side_totals())
+    return _context_columns(agg)
+
+
+def _context_columns(agg: DataFrame) -> DataFrame:
     return agg.select(
         *CONTEXT,
         *SLOTS,
@@ -82,18 +108,6 @@ def context_stints(enriched: DataFrame) -> DataFrame:
     )
 
 
-def roll_up_context_stints(contexts: DataFrame) -> DataFrame:
-    """Net stints from context stints: the same counts and points, one pass less
-    over the actions when both tables are needed."""
-    agg = contexts.groupBy(*SLOTS).agg(
-        strict_sum("home_possessions").alias("home_possessions"),
-        strict_sum("away_possessions").alias("away_possessions"),
-        strict_sum("home_points").alias("home_points"),
-        strict_sum("away_points").alias("away_points"),
-    )
-    return _net_columns(agg).select(*NET_STINT_COLUMNS)
-
-
 def side_observations(contexts: DataFrame) -> DataFrame:
     """Each context stint becomes one row per attacking side with its
     possessions, points, offensive rating and weight.  No shuffle."""
