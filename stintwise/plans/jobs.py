@@ -311,3 +311,15 @@ def leaderboard_export_strings(spark, path):
 def top_rapm_players(spark, path, k: int = 10):
     """The k players with the best RAPM, no minutes filter."""
     return REP.impact_results(_run(spark, path)).limit(k)
+
+
+# --- streaming ------------------------------------------------------------------------
+
+
+def incremental_stint_totals(spark, path):
+    """Stream the action files in file order and keep net stint totals current."""
+    from stintwise.streaming.stints import incremental_stint_totals as run_stream
+
+    games = _tables(spark, path, ("games",))["games"]
+    source = os.path.join(path, "actions.parquet*")
+    return run_stream(spark, source, games, output_dir(spark, "incremental_stints"))
