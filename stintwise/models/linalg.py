@@ -96,7 +96,7 @@ def multishift_cg(matvec, rhs: np.ndarray, shifts, tol: float = 1e-10, max_iter:
     return x
 
 
-def semidefinite_cholesky(gram: np.ndarray, tol: float = 1e-10, block: int = 128):
+def semidefinite_cholesky(gram: np.ndarray, tol: float = 1e-10, block: int = 48):
     """In-order Cholesky of a positive semi-definite matrix that skips columns
     which depend on earlier ones.
 

@@ -39,34 +39,27 @@ def _augmented(features: Column, label: Column) -> Column:
     return F.concat(constant, entries, target)
 
 
-def _pairs(aug: Column) -> Column:
-    def later(a, b):
-        return (b["k"] > a["k"]) | ((b["k"] == a["k"]) & (b["i"] >= a["i"]))
-
-    return F.flatten(
-        F.transform(
-            aug,
-            lambda a: F.transform(
-                F.filter(aug, lambda b: later(a, b)),
-                lambda b: F.struct(
-                    a["k"].alias("ka"),
-                    a["i"].alias("ia"),
-                    b["k"].alias("kb"),
-                    b["i"].alias("ib"),
-                    (a["v"] * b["v"]).alias("v"),
-                ),
-            ),
-        )
-    )
-
-
 def moment_pairs(rows: DataFrame, by: list[str] | None = None) -> DataFrame:
-    """Long table of summed pair products: (by..., ka, ia, kb, ib, s, n)."""
+    """Long table of summed pair products: (by..., ka, ia, kb, ib, s, n).
+
+    The augmented entries are exploded twice, which Spark runs in generated
+    code; the ordered filter keeps each unordered pair once."""
     by = by or []
     aug = _augmented(F.col("features"), F.col("label"))
-    exploded = rows.select(*by, F.col("weight").cast("double").alias("w"), F.explode(_pairs(aug)).alias("p"))
-    return exploded.groupBy(*by, *[F.col("p." + c).alias(c) for c in PAIR_COLUMNS]).agg(
-        F.sum(F.col("w") * F.col("p.v")).alias("s"), F.count(F.lit(1)).alias("n")
+    base = rows.select(*by, F.col("weight").cast("double").alias("w"), aug.alias("aug"))
+    firsts = base.select(*by, "w", "aug", F.explode("aug").alias("a"))
+    pairs = firsts.select(*by, "w", "a", F.explode("aug").alias("b"))
+    later = (F.col("b.k") > F.col("a.k")) | ((F.col("b.k") == F.col("a.k")) & (F.col("b.i") >= F.col("a.i")))
+    return (
+        pairs.where(later)
+        .groupBy(
+            *by,
+            F.col("a.k").alias("ka"),
+            F.col("a.i").alias("ia"),
+            F.col("b.k").alias("kb"),
+            F.col("b.i").alias("ib"),
+        )
+        .agg(F.sum(F.col("w") * F.col("a.v") * F.col("b.v")).alias("s"), F.count(F.lit(1)).alias("n"))
     )
 
 

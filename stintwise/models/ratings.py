@@ -19,6 +19,7 @@ from stintwise.functions.lineage import reuse
 from stintwise.models.least_squares import weighted_least_squares
 from stintwise.models.moments import (
     PAIR_COLUMNS,
+    Moments,
     collect_moments,
     moment_pairs,
     moments_from_pairs,
@@ -34,18 +35,26 @@ DEFAULT_PENALTY = 243.7
 SIDE_SEPARATOR = ":"
 
 
-def _require_weights(rows: DataFrame) -> None:
+def known_weights(rows: DataFrame, null_weights: str = "raise") -> DataFrame:
+    """The rows to fit.  A NULL weight comes from a game with no type: by
+    default the fit refuses such rows; null_weights="drop" leaves them out."""
+    if null_weights == "drop":
+        return rows.where(F.col("weight").isNotNull())
+    if null_weights != "raise":
+        raise ValueError("null_weights must be 'raise' or 'drop'")
     bad = rows.where(F.col("weight").isNull()).limit(1).count()
     if bad:
         raise ValueError(
-            "model rows hold a NULL weight (a game with no type); fix the games table "
-            "or drop those rows before fitting"
+            "model rows hold a NULL weight (a game with no type); fix the games table, "
+            "or pass null_weights='drop' to leave those rows out"
         )
+    return rows
 
 
-def ridge_coefficients(generic_rows: DataFrame, lam: float) -> pd.DataFrame:
-    """(feature, coefficient) of one ridge fit, plus the intercept in .attrs."""
-    m = collect_moments(generic_rows)
+def ridge_coefficients(generic_rows: DataFrame | Moments, lam: float) -> pd.DataFrame:
+    """(feature, coefficient) of one ridge fit, plus the intercept in .attrs.
+    Takes generic model rows, or their moments when already aggregated."""
+    m = generic_rows if isinstance(generic_rows, Moments) else collect_moments(generic_rows)
     path = ridge_path(m, [lam])
     out = pd.DataFrame({"feature": m.names.astype(str), "coefficient": path.coefficients[0]})
     out.attrs["intercept"] = float(path.intercepts[0])
@@ -53,9 +62,11 @@ def ridge_coefficients(generic_rows: DataFrame, lam: float) -> pd.DataFrame:
     return out
 
 
-def net_rapm_ratings(spark: SparkSession, rows: DataFrame, lam: float = DEFAULT_PENALTY) -> DataFrame:
+def net_rapm_ratings(
+    spark: SparkSession, rows: DataFrame, lam: float = DEFAULT_PENALTY, moments: Moments | None = None
+) -> DataFrame:
     """One weighted ridge fit of stint net rating on signed player indicators."""
-    coefs = ridge_coefficients(net_features(rows), lam)
+    coefs = ridge_coefficients(moments if moments is not None else net_features(rows), lam)
     pdf = coefs.rename(columns={"feature": "player_id", "coefficient": "RAPM"})
     schema = "player_id string, RAPM double"
     return spark.createDataFrame(pdf[["player_id", "RAPM"]], schema)
@@ -82,10 +93,10 @@ def split_sides(coefs: pd.DataFrame, separator: str = SIDE_SEPARATOR) -> pd.Data
 
 
 def two_sided_rapm_ratings(
-    spark: SparkSession, rows: DataFrame, lam: float = DEFAULT_PENALTY
+    spark: SparkSession, rows: DataFrame, lam: float = DEFAULT_PENALTY, null_weights: str = "raise"
 ) -> DataFrame:
     """Offensive and defensive RAPM from one joint ridge fit of side ratings."""
-    _require_weights(rows)
+    rows = known_weights(rows, null_weights)
     coefs = ridge_coefficients(two_sided_features(rows, SIDE_SEPARATOR), lam)
     out = split_sides(coefs)
     schema = "player_id string, ORAPM double, DRAPM double, RAPM double"
@@ -107,11 +118,14 @@ def default_anchor(rows: DataFrame) -> str:
     return row[0]["player_id"]
 
 
-def least_squares_table(rows: DataFrame, anchor: str | None = None) -> pd.DataFrame:
+def least_squares_table(
+    rows: DataFrame, anchor: str | None = None, moments: Moments | None = None
+) -> pd.DataFrame:
     """APM with standard errors, t statistics and p-values, one row per player."""
     if anchor is None:
         anchor = default_anchor(rows)
-    fit = weighted_least_squares(collect_moments(net_features(rows)), anchor)
+    m = moments if moments is not None else collect_moments(net_features(rows))
+    fit = weighted_least_squares(m, anchor)
     out = pd.DataFrame(
         {
             "player_id": fit.names.astype(str),
@@ -127,16 +141,20 @@ def least_squares_table(rows: DataFrame, anchor: str | None = None) -> pd.DataFr
     return out
 
 
-def apm_ratings(spark: SparkSession, rows: DataFrame, anchor: str | None = None) -> DataFrame:
+def apm_ratings(
+    spark: SparkSession, rows: DataFrame, anchor: str | None = None, moments: Moments | None = None
+) -> DataFrame:
     """Adjusted plus-minus per player; NULL where the rating is not identified."""
-    t = least_squares_table(rows, anchor)
+    t = least_squares_table(rows, anchor, moments)
     pdf = t[["player_id", "estimate"]].rename(columns={"estimate": "APM"})
     return spark.createDataFrame(pdf.astype({"APM": float}), "player_id string, APM double")
 
 
-def apm_standard_errors(spark: SparkSession, rows: DataFrame, anchor: str | None = None) -> DataFrame:
+def apm_standard_errors(
+    spark: SparkSession, rows: DataFrame, anchor: str | None = None, moments: Moments | None = None
+) -> DataFrame:
     """Estimate, standard error, t and two-sided p-value per player."""
-    t = least_squares_table(rows, anchor)
+    t = least_squares_table(rows, anchor, moments)
     schema = "player_id string, estimate double, std_error double, t_value double, p_value double, df bigint"
     return spark.createDataFrame(t[["player_id", "estimate", "std_error", "t_value", "p_value", "df"]], schema)
 
@@ -246,10 +264,15 @@ def net_penalty_search(spark: SparkSession, rows: DataFrame, folds: int = 10, la
 
 
 def two_sided_penalty_search(
-    spark: SparkSession, rows: DataFrame, folds: int = 5, lambdas=None, count: int = 100
+    spark: SparkSession,
+    rows: DataFrame,
+    folds: int = 5,
+    lambdas=None,
+    count: int = 100,
+    null_weights: str = "raise",
 ) -> DataFrame:
     """Five-fold search over penalties for the two-sided model."""
-    _require_weights(rows)
+    rows = known_weights(rows, null_weights)
     keys = ["game_type", "game_phase", *SLOTS, "team"]
     curve = penalty_search(two_sided_features(rows, SIDE_SEPARATOR), keys, folds, lambdas, count)
     return spark.createDataFrame(curve, PENALTY_CURVE_SCHEMA)

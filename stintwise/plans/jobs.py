@@ -323,3 +323,20 @@ def incremental_stint_totals(spark, path):
     games = _tables(spark, path, ("games",))["games"]
     source = os.path.join(path, "actions.parquet*")
     return run_stream(spark, source, games, output_dir(spark, "incremental_stints"))
+
+
+# --- tuned fits ------------------------------------------------------------------------
+
+
+def net_rapm_at_chosen_penalty(spark, path):
+    """RAPM refit at the penalty the ten-fold search picks."""
+    run = _run(spark, path)
+    curve = R.net_penalty_search(spark, run.net_rows(), folds=10)
+    return run.rapm(R.chosen_penalty(curve))
+
+
+def two_sided_rapm_at_chosen_penalty(spark, path):
+    """Two-sided RAPM refit at the penalty the five-fold search picks."""
+    run = _run(spark, path)
+    curve = R.two_sided_penalty_search(spark, run.two_sided_rows(), folds=5)
+    return run.two_sided(R.chosen_penalty(curve))

@@ -20,6 +20,7 @@ from stintwise.functions.formatting import number_text, percent_text
 from stintwise.functions.lineage import reuse
 from stintwise.functions.ranking import with_positions
 from stintwise.models import ratings as R
+from stintwise.models.moments import collect_moments, net_features
 from stintwise.operators.actions import enrich, with_clock_drop
 from stintwise.operators.design import net_model_rows, two_sided_model_rows
 from stintwise.operators.lineups import GAME_DIMENSIONS, lineup_facts, roll_up
@@ -66,15 +67,24 @@ class LeagueRun:
     def impact(self) -> DataFrame:
         return self.memo("impact", lambda: impact_from_facts(roll_up(self.facts, GAME_KEY)))
 
+    def net_moments(self):
+        """Net-model moments, aggregated once for every fit that needs them."""
+        return self.memo("net_moments", lambda: collect_moments(net_features(self.net_rows())))
+
     def rapm(self, lam: float) -> DataFrame:
-        return self.memo(("rapm", lam), lambda: R.net_rapm_ratings(self.spark, self.net_rows(), lam))
+        return self.memo(
+            ("rapm", lam), lambda: R.net_rapm_ratings(self.spark, self.net_rows(), lam, self.net_moments())
+        )
 
     def apm(self, anchor: str | None) -> DataFrame:
-        return self.memo(("apm", anchor), lambda: R.apm_ratings(self.spark, self.net_rows(), anchor))
+        return self.memo(
+            ("apm", anchor), lambda: R.apm_ratings(self.spark, self.net_rows(), anchor, self.net_moments())
+        )
 
-    def two_sided(self, lam: float) -> DataFrame:
+    def two_sided(self, lam: float, null_weights: str = "raise") -> DataFrame:
         return self.memo(
-            ("two_sided", lam), lambda: R.two_sided_rapm_ratings(self.spark, self.two_sided_rows(), lam)
+            ("two_sided", lam, null_weights),
+            lambda: R.two_sided_rapm_ratings(self.spark, self.two_sided_rows(), lam, null_weights),
         )
 
 
@@ -102,10 +112,12 @@ def impact_results(run: LeagueRun, lam: float = R.DEFAULT_PENALTY, anchor: str |
     ).orderBy(*_by_rating())
 
 
-def two_sided_results(run: LeagueRun, lam: float = R.DEFAULT_PENALTY, anchor: str | None = None) -> DataFrame:
+def two_sided_results(
+    run: LeagueRun, lam: float = R.DEFAULT_PENALTY, anchor: str | None = None, null_weights: str = "raise"
+) -> DataFrame:
     """Per player the two-sided ratings beside APM, profile and IMPACT."""
     return (
-        run.two_sided(lam)
+        run.two_sided(lam, null_weights)
         .join(run.apm(anchor), "player_id", "inner")
         .join(run.profile(), "player_id", "inner")
         .join(run.impact().select("player_id", "IMPACT"), "player_id", "left")
@@ -157,10 +169,11 @@ def two_sided_leaderboard(
     min_minutes: float = 1000.0,
     k: int = 10,
     report_path: str | None = None,
+    null_weights: str = "raise",
 ) -> DataFrame:
     """Top k players by two-sided RAPM, with its offensive and defensive parts."""
     board = _leaderboard(
-        two_sided_results(run, lam, anchor), run.rosters, min_minutes, k, ["APM", "ORAPM", "DRAPM", "RAPM"]
+        two_sided_results(run, lam, anchor, null_weights), run.rosters, min_minutes, k, ["APM", "ORAPM", "DRAPM", "RAPM"]
     )
     return write_report(board, report_path) if report_path else board
 
