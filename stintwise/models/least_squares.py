@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from stintwise.models.linalg import semidefinite_cholesky, student_t_two_sided_p
+from stintwise.models.linalg import lower_triangular_inverse, semidefinite_cholesky, student_t_two_sided_p
 from stintwise.models.moments import Moments
 
 ALIAS_TOLERANCE = 1e-10
@@ -53,7 +53,7 @@ def weighted_least_squares(m: Moments, anchor: str) -> LeastSquaresFit:
     S = np.flatnonzero(keep)
     N = np.flatnonzero(~keep)
     Ls = L[np.ix_(S, S)]
-    Linv = np.linalg.inv(Ls)
+    Linv = lower_triangular_inverse(Ls)
     beta = Linv.T @ (Linv @ g[S])
     inv_diag = np.einsum("ij,ij->j", Linv, Linv)
 

@@ -124,6 +124,23 @@ def semidefinite_cholesky(gram: np.ndarray, tol: float = 1e-10, block: int = 48)
     return L, keep
 
 
+def lower_triangular_inverse(L: np.ndarray, leaf: int = 256) -> np.ndarray:
+    """Inverse of a non-singular lower-triangular matrix by recursive 2x2
+    blocks, so nearly all the work is matrix products:
+    [[A, 0], [B, C]]^-1 = [[A^-1, 0], [-C^-1 B A^-1, C^-1]]."""
+    n = L.shape[0]
+    if n <= leaf:
+        return np.linalg.inv(L)
+    h = n // 2
+    a_inv = lower_triangular_inverse(L[:h, :h], leaf)
+    c_inv = lower_triangular_inverse(L[h:, h:], leaf)
+    out = np.zeros_like(L, dtype=np.float64)
+    out[:h, :h] = a_inv
+    out[h:, h:] = c_inv
+    out[h:, :h] = -(c_inv @ (L[h:, :h] @ a_inv))
+    return out
+
+
 def _beta_continued_fraction(a, b, x, iterations: int = 400, eps: float = 1e-15):
     tiny = 1e-300
     qab, qap, qam = a + b, a + 1.0, a - 1.0

@@ -99,17 +99,20 @@ def two_sided_design_long(rows: DataFrame) -> DataFrame:
 def design_matrix_wide(rows: DataFrame, players: list[str] | None = None) -> DataFrame:
     """The net design as one column per player, 0 when off court.
 
-    The player list (sized by the number of players, not by rows) is taken from
-    the data unless given, and passed to the pivot so Spark needs no extra pass
-    to discover it.  Column names are player ids.
+    Each model row already holds its signed players, so every player column is
+    a map lookup on the row: no aggregation and no shuffle.  The player list
+    (sized by the number of players, not by rows) is taken from the data unless
+    given.  Column names are player ids.
     """
-    long = net_design_long(rows)
     if players is None:
-        players = [r[0] for r in long.select("player_id").distinct().orderBy("player_id").collect()]
-    wide = (
-        long.groupBy(*SLOTS, "label", "weight")
-        .pivot("player_id", players)
-        .agg(F.first("value"))
-        .fillna(0.0, subset=players)
+        players = [
+            r[0]
+            for r in rows.select(F.explode("players.player_id").alias("p")).distinct().orderBy("p").collect()
+        ]
+    lookup = F.map_from_entries(F.col("players"))
+    return rows.select(
+        *SLOTS,
+        "label",
+        "weight",
+        *[F.coalesce(F.element_at(lookup, F.lit(p)), F.lit(0.0)).alias(p) for p in players],
     )
-    return wide

@@ -13,7 +13,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stintwise.sources.schemas import ACTION_KEY, GAME_KEY, REQUIRED, SCHEMAS
+from stintwise.sources.schemas import ACTION_KEY, GAME_KEY, SCHEMAS
 
 TABLES = ["actions", "games", "boxscores", "rosters", "teams"]
 
@@ -69,7 +69,8 @@ def write_report(df: DataFrame, path: str, fmt: str = "parquet", partition_by: l
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
-    return df.sparkSession.read.format(fmt).load(path)
+    back = df.sparkSession.read.schema(df.schema).format(fmt).load(path)
+    return back.select(*df.columns)
 
 
 def action_problems(actions: DataFrame, games: DataFrame) -> DataFrame:
