@@ -35,6 +35,13 @@ DEFAULT_PENALTY = 243.7
 SIDE_SEPARATOR = ":"
 
 
+def player_frame(spark: SparkSession, pdf: pd.DataFrame, schema: str) -> DataFrame:
+    """A small driver-side result (one row per player or penalty) as a
+    DataFrame, with missing numbers as NULL rather than NaN."""
+    clean = pdf.astype(object).where(pdf.notna(), None)
+    return spark.createDataFrame([tuple(r) for r in clean.itertuples(index=False)], schema)
+
+
 def known_weights(rows: DataFrame, null_weights: str = "raise") -> DataFrame:
     """The rows to fit.  A NULL weight comes from a game with no type: by
     default the fit refuses such rows; null_weights="drop" leaves them out."""
@@ -69,7 +76,7 @@ def net_rapm_ratings(
     coefs = ridge_coefficients(moments if moments is not None else net_features(rows), lam)
     pdf = coefs.rename(columns={"feature": "player_id", "coefficient": "RAPM"})
     schema = "player_id string, RAPM double"
-    return spark.createDataFrame(pdf[["player_id", "RAPM"]], schema)
+    return player_frame(spark, pdf[["player_id", "RAPM"]], schema)
 
 
 def split_sides(coefs: pd.DataFrame, separator: str = SIDE_SEPARATOR) -> pd.DataFrame:
@@ -100,7 +107,7 @@ def two_sided_rapm_ratings(
     coefs = ridge_coefficients(two_sided_features(rows, SIDE_SEPARATOR), lam)
     out = split_sides(coefs)
     schema = "player_id string, ORAPM double, DRAPM double, RAPM double"
-    return spark.createDataFrame(out[["player_id", "ORAPM", "DRAPM", "RAPM"]], schema)
+    return player_frame(spark, out[["player_id", "ORAPM", "DRAPM", "RAPM"]], schema)
 
 
 def default_anchor(rows: DataFrame) -> str:
@@ -147,7 +154,7 @@ def apm_ratings(
     """Adjusted plus-minus per player; NULL where the rating is not identified."""
     t = least_squares_table(rows, anchor, moments)
     pdf = t[["player_id", "estimate"]].rename(columns={"estimate": "APM"})
-    return spark.createDataFrame(pdf.astype({"APM": float}), "player_id string, APM double")
+    return player_frame(spark, pdf, "player_id string, APM double")
 
 
 def apm_standard_errors(
@@ -156,7 +163,8 @@ def apm_standard_errors(
     """Estimate, standard error, t and two-sided p-value per player."""
     t = least_squares_table(rows, anchor, moments)
     schema = "player_id string, estimate double, std_error double, t_value double, p_value double, df bigint"
-    return spark.createDataFrame(t[["player_id", "estimate", "std_error", "t_value", "p_value", "df"]], schema)
+    cols = ["player_id", "estimate", "std_error", "t_value", "p_value", "df"]
+    return player_frame(spark, t[cols].astype({"df": "int64"}), schema)
 
 
 _FOLD_SCHEMA = T.StructType(
@@ -260,7 +268,7 @@ PENALTY_CURVE_SCHEMA = "lambda double, cv_error double, cv_se double, folds bigi
 def net_penalty_search(spark: SparkSession, rows: DataFrame, folds: int = 10, lambdas=None, count: int = 100) -> DataFrame:
     """Ten-fold search over penalties for the net model."""
     curve = penalty_search(net_features(rows), SLOTS, folds, lambdas, count)
-    return spark.createDataFrame(curve, PENALTY_CURVE_SCHEMA)
+    return player_frame(spark, curve, PENALTY_CURVE_SCHEMA)
 
 
 def two_sided_penalty_search(
@@ -275,7 +283,7 @@ def two_sided_penalty_search(
     rows = known_weights(rows, null_weights)
     keys = ["game_type", "game_phase", *SLOTS, "team"]
     curve = penalty_search(two_sided_features(rows, SIDE_SEPARATOR), keys, folds, lambdas, count)
-    return spark.createDataFrame(curve, PENALTY_CURVE_SCHEMA)
+    return player_frame(spark, curve, PENALTY_CURVE_SCHEMA)
 
 
 def chosen_penalty(curve: DataFrame) -> float:

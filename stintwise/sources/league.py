@@ -85,7 +85,14 @@ def action_problems(actions: DataFrame, games: DataFrame) -> DataFrame:
     for cond, label in checks:
         reason = (F.when if reason is None else reason.when)(cond, F.lit(label))
     reason = reason.when(F.col("_known").isNull(), F.lit("no_game"))
-    return actions.join(keys, GAME_KEY, "left").withColumn("reason", reason).drop("_known")
+    # Rows with a NULL key part are invalid anyway; keeping them out of the
+    # join stops them from piling into the single partition of the NULL key.
+    keyed = F.lit(True)
+    for c in GAME_KEY:
+        keyed = keyed & F.col(c).isNotNull()
+    joined = actions.where(keyed).join(keys, GAME_KEY, "left")
+    unkeyed = actions.where(~keyed).withColumn("_known", F.lit(None).cast("boolean"))
+    return joined.unionByName(unkeyed).withColumn("reason", reason).drop("_known")
 
 
 def ingest_league_files(

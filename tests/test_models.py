@@ -149,3 +149,29 @@ def test_multishift_cg_matches_direct_solves():
 def test_student_t_p_values():
     p = student_t_two_sided_p(np.array([0.0, 2.0, -2.0, 2.228139]), 10.0)
     assert np.allclose(p, [1.0, 0.0733880, 0.0733880, 0.05], atol=1e-6)
+
+
+def test_unidentified_ratings_are_null_not_nan(spark):
+    t = read_league(spark, data_dir("sf0.01"), ["actions", "games"])
+    rows = net_model_rows(net_stints(enrich(t["actions"], t["games"])))
+    apm = R.apm_standard_errors(spark, rows)
+    assert apm.where(F.isnan("estimate") | F.isnan("std_error")).count() == 0
+    assert apm.where(F.col("estimate").isNull()).count() > 0
+    nulls = apm.where(F.col("estimate").isNull())
+    assert nulls.where(F.col("std_error").isNotNull() | F.col("p_value").isNotNull()).count() == 0
+
+
+def test_correlation_report_matches_numpy(spark):
+    from stintwise.plans import reports
+
+    t = read_league(spark, data_dir("sf0.01"), ["actions", "games", "boxscores", "rosters"])
+    run = reports.prepare(spark, t)
+    players = reports.impact_results(run).where(F.col("MIN") >= 100).toPandas()
+    players = players.rename(columns={"NETRTG_tm_on": "NETRTG_ON"})
+    got = {(r["metric_a"], r["metric_b"]): r for r in reports.metric_correlation_report(run).collect()}
+    assert len(got) == 10
+    for (a, b), r in got.items():
+        both = players[[a, b]].astype(float).dropna()
+        assert r["n"] == len(both)
+        if len(both) >= 2 and both[a].std() > 0 and both[b].std() > 0:
+            assert abs(r["r"] - np.corrcoef(both[a], both[b])[0, 1]) < 1e-9
