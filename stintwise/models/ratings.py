@@ -36,10 +36,17 @@ SIDE_SEPARATOR = ":"
 
 
 def player_frame(spark: SparkSession, pdf: pd.DataFrame, schema: str) -> DataFrame:
-    """A small driver-side result (one row per player or penalty) as a
-    DataFrame, with missing numbers as NULL rather than NaN."""
-    clean = pdf.astype(object).where(pdf.notna(), None)
-    return spark.createDataFrame([tuple(r) for r in clean.itertuples(index=False)], schema)
+    """A small driver-side result (rows per player or penalty) as a DataFrame,
+    with missing numbers as NULL rather than NaN."""
+    df = spark.createDataFrame(pdf, schema)
+    return df.select(
+        *[
+            F.when(F.isnan(f.name), F.lit(None)).otherwise(F.col(f.name)).alias(f.name)
+            if isinstance(f.dataType, T.DoubleType)
+            else F.col(f.name)
+            for f in df.schema.fields
+        ]
+    )
 
 
 def known_weights(rows: DataFrame, null_weights: str = "raise") -> DataFrame:
@@ -79,6 +86,28 @@ def net_rapm_ratings(
     return player_frame(spark, pdf[["player_id", "RAPM"]], schema)
 
 
+def rapm_penalty_path(
+    spark: SparkSession, rows: DataFrame, lambdas=None, count: int = 20, moments: Moments | None = None
+) -> DataFrame:
+    """Net-model RAPM of every player at each penalty of a grid (by default
+    `count` log-spaced values from the smallest all-zero penalty down to 1e-3
+    of it), from one multi-shift solve.  Shows how far a rating depends on the
+    penalty."""
+    m = moments if moments is not None else collect_moments(net_features(rows))
+    if lambdas is None:
+        lambdas = lambda_grid(m, count, min_ratio=1e-3)
+    path = ridge_path(m, lambdas)
+    k, p = path.coefficients.shape
+    pdf = pd.DataFrame(
+        {
+            "lambda": np.repeat(path.lambdas, p),
+            "player_id": np.tile(m.names.astype(str), k),
+            "RAPM": path.coefficients.reshape(-1),
+        }
+    )
+    return player_frame(spark, pdf, "lambda double, player_id string, RAPM double")
+
+
 def split_sides(coefs: pd.DataFrame, separator: str = SIDE_SEPARATOR) -> pd.DataFrame:
     """Per player: ORAPM, DRAPM and their sum (NULL when a side is missing)."""
     parts = coefs["feature"].str.split(separator, n=1)

@@ -14,10 +14,6 @@ from stintwise.functions.columns import away_players, home_players
 from stintwise.operators.stints import CONTEXT, qualified_net_stints
 from stintwise.sources.schemas import SLOTS
 
-# Separator between side and player id in a two-sided feature name.
-FEATURE_SEPARATOR = ":"
-
-
 def _signed(players, value: float, side: str | None = None):
     if side is None:
         return F.transform(

@@ -340,3 +340,13 @@ def two_sided_rapm_at_chosen_penalty(spark, path):
     run = _run(spark, path)
     curve = R.two_sided_penalty_search(spark, run.two_sided_rows(), folds=5)
     return run.two_sided(R.chosen_penalty(curve))
+
+
+def rapm_penalty_path(spark, path):
+    """Net-model RAPM of every player along a grid of twenty penalties."""
+    run = _run(spark, path)
+    return R.rapm_penalty_path(spark, run.net_rows(), moments=run.net_moments())
+
+
+def five_man_unit_minutes(spark, path):
+    return T.five_man_unit_minutes(_enriched(spark, path))
