@@ -8,6 +8,11 @@ then yields, per group, the sums of w, w*y, w*y*y, w*x, w*x*y and w*x*x'.
 Partial aggregation collapses the pairs map-side, so what is shuffled and
 collected is bounded by the pairs of players who share the court, never by
 the number of rows.
+
+Features enter the pairs as the 64-bit xxhash of their name, so the
+aggregation groups on four numbers instead of two strings.  The names come
+back from a separate distinct over the features (sized by the players), which
+also proves that no two names share a hash before any moment is indexed.
 """
 
 from __future__ import annotations
@@ -25,28 +30,52 @@ CONSTANT, FEATURE, LABEL = 0, 1, 2
 PAIR_COLUMNS = ["ka", "ia", "kb", "ib"]
 
 
+def feature_key(name: Column) -> Column:
+    """The numeric key of a feature name in the pair table."""
+    return F.xxhash64(name)
+
+
 def _augmented(features: Column, label: Column) -> Column:
-    constant = F.array(
-        F.struct(F.lit(CONSTANT).alias("k"), F.lit("").alias("i"), F.lit(1.0).alias("v"))
-    )
+    no_key = F.lit(0).cast("long")
+    constant = F.array(F.struct(F.lit(CONSTANT).alias("k"), no_key.alias("i"), F.lit(1.0).alias("v")))
     entries = F.transform(
         features,
         lambda f: F.struct(
-            F.lit(FEATURE).alias("k"), f["feature"].alias("i"), f["value"].cast("double").alias("v")
+            F.lit(FEATURE).alias("k"), feature_key(f["feature"]).alias("i"), f["value"].cast("double").alias("v")
         ),
     )
-    target = F.array(F.struct(F.lit(LABEL).alias("k"), F.lit("").alias("i"), label.cast("double").alias("v")))
+    target = F.array(F.struct(F.lit(LABEL).alias("k"), no_key.alias("i"), label.cast("double").alias("v")))
     return F.concat(constant, entries, target)
 
 
+def feature_dictionary(rows: DataFrame) -> pd.DataFrame:
+    """(feature, key) of every feature of the rows, sorted by name.
+
+    Raises if two names share a key, so moments indexed by key are exact."""
+    names = (
+        rows.select(F.explode(F.col("features.feature")).alias("feature"))
+        .distinct()
+        .select("feature", feature_key(F.col("feature")).alias("key"))
+        .toPandas()
+    )
+    if names["key"].duplicated().any():
+        clash = names[names["key"].duplicated(keep=False)].sort_values("key")
+        raise ValueError(f"feature names share a 64-bit key: {clash['feature'].tolist()[:4]}")
+    return names.sort_values("feature", kind="stable").reset_index(drop=True)
+
+
 def moment_pairs(rows: DataFrame, by: list[str] | None = None) -> DataFrame:
     """Long table of summed pair products: (by..., ka, ia, kb, ib, s, n).
 
     The augmented entries are exploded twice, which Spark runs in generated
-    code; the ordered filter keeps each unordered pair once."""
+    code; the ordered filter keeps each unordered pair once.  Every row yields
+    up to a hundred and fifty pairs, so the rows are first spread round-robin
+    over the shuffle partitions: a few large input partitions (small model
+    tables are coalesced) would otherwise leave the explosion to a few tasks."""
     by = by or []
     aug = _augmented(F.col("features"), F.col("label"))
-    base = rows.select(*by, F.col("weight").cast("double").alias("w"), aug.alias("aug"))
+    spread = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    base = rows.repartition(spread).select(*by, F.col("weight").cast("double").alias("w"), aug.alias("aug"))
     firsts = base.select(*by, "w", "aug", F.explode("aug").alias("a"))
     pairs = firsts.select(*by, "w", "a", F.explode("aug").alias("b"))
     later = (F.col("b.k") > F.col("a.k")) | ((F.col("b.k") == F.col("a.k")) & (F.col("b.i") >= F.col("a.i")))
@@ -89,7 +118,7 @@ def two_sided_features(rows: DataFrame, separator: str = ":") -> DataFrame:
 class Moments:
     """Moments of one set of observations over a fixed feature index."""
 
-    names: np.ndarray  # feature names, index order
+    names: np.ndarray  # feature names (or keys), index order
     rows: int
     sw: float
     sy: float
@@ -136,15 +165,22 @@ def _compact(g: SymmetricSparse) -> SymmetricSparse:
     return SymmetricSparse(uniq // g.size, uniq % g.size, vals, g.size)
 
 
-def moments_from_pairs(pdf: pd.DataFrame, names: np.ndarray | None = None) -> Moments:
-    """Build Moments from the collected pair table of one group."""
+def moments_from_pairs(
+    pdf: pd.DataFrame, keys: np.ndarray | None = None, names: np.ndarray | None = None
+) -> Moments:
+    """Build Moments from the collected pair table of one group.
+
+    keys fixes the feature index (by default the sorted keys present); names
+    labels the features in that order (by default the keys themselves)."""
     ka = pdf["ka"].to_numpy()
     kb = pdf["kb"].to_numpy()
     s = pdf["s"].to_numpy(dtype=np.float64)
+    if keys is None:
+        keys = np.unique(np.concatenate([pdf.loc[ka == FEATURE, "ia"].to_numpy(), pdf.loc[kb == FEATURE, "ib"].to_numpy()]))
+    keys = np.asarray(keys, dtype=np.int64)
     if names is None:
-        feats = pd.concat([pdf.loc[ka == FEATURE, "ia"], pdf.loc[kb == FEATURE, "ib"]]).unique()
-        names = np.sort(feats.astype(str))
-    index = pd.Index(names)
+        names = keys
+    index = pd.Index(keys)
 
     def scalar(mask):
         return float(s[mask].sum())
@@ -154,7 +190,7 @@ def moments_from_pairs(pdf: pd.DataFrame, names: np.ndarray | None = None) -> Mo
     sw = scalar(const_const)
     sy = scalar((ka == CONSTANT) & (kb == LABEL))
     syy = scalar((ka == LABEL) & (kb == LABEL))
-    p = len(names)
+    p = len(keys)
     sx = np.zeros(p)
     sxy = np.zeros(p)
     m = (ka == CONSTANT) & (kb == FEATURE)
@@ -169,5 +205,8 @@ def moments_from_pairs(pdf: pd.DataFrame, names: np.ndarray | None = None) -> Mo
 
 
 def collect_moments(rows: DataFrame) -> Moments:
-    """Aggregate on Spark and bring the (player-sized) moments to the driver."""
-    return moments_from_pairs(moment_pairs(rows).toPandas())
+    """Aggregate on Spark and bring the (player-sized) moments to the driver,
+    indexed by feature name."""
+    names = feature_dictionary(rows)
+    pairs = moment_pairs(rows).toPandas()
+    return moments_from_pairs(pairs, names["key"].to_numpy(), names["feature"].to_numpy())

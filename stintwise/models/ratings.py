@@ -211,7 +211,7 @@ def _fold_solver(lambdas: np.ndarray, tol: float):
     def solve(pdf: pd.DataFrame) -> pd.DataFrame:
         target = int(pdf["target"].iloc[0])
         total = moments_from_pairs(pdf[pdf["part"] == "total"])
-        test = moments_from_pairs(pdf[pdf["part"] == "test"], names=total.names)
+        test = moments_from_pairs(pdf[pdf["part"] == "test"], keys=total.names)
         train = total.minus(test)
         if test.sw <= 0 or train.sw <= 0:
             return pd.DataFrame(columns=[f.name for f in _FOLD_SCHEMA.fields])
