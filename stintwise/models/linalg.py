@@ -96,13 +96,16 @@ def multishift_cg(matvec, rhs: np.ndarray, shifts, tol: float = 1e-10, max_iter:
     return x
 
 
-def semidefinite_cholesky(gram: np.ndarray, tol: float = 1e-10, block: int = 48):
+def semidefinite_cholesky(gram: np.ndarray, tol: float = 1e-10, block: int = 64):
     """In-order Cholesky of a positive semi-definite matrix that skips columns
     which depend on earlier ones.
 
     Returns (L, keep): L is lower triangular with zero columns where keep is
     False, and L[keep][:, keep] is the Cholesky factor of gram[keep][:, keep].
-    Blocked: panel updates are matrix products, only the in-panel steps loop.
+    Blocked: each panel is brought up to date with one matrix product, only
+    its diagonal block is factored column by column (where the skip decisions
+    are made), and the rows below follow from one product with the inverse of
+    the block's kept factor.
     """
     n = gram.shape[0]
     L = np.zeros_like(gram, dtype=np.float64)
@@ -110,17 +113,23 @@ def semidefinite_cholesky(gram: np.ndarray, tol: float = 1e-10, block: int = 48)
     scale = np.diag(gram).astype(np.float64)
     for b in range(0, n, block):
         e = min(b + block, n)
+        w = e - b
         panel = gram[b:, b:e] - L[b:, :b] @ L[b:e, :b].T
-        for j in range(e - b):
+        diag = panel[:w].copy()
+        for j in range(w):
             c = b + j
-            d = panel[j, j]
+            d = diag[j, j]
             if scale[c] <= 0.0 or d <= tol * scale[c]:
                 continue
             keep[c] = True
-            col = panel[j:, j] / math.sqrt(d)
-            L[c:, c] = col
-            if j + 1 < e - b:
-                panel[j + 1 :, j + 1 :] -= np.outer(col[1:], col[1 : e - c])
+            col = diag[j:, j] / math.sqrt(d)
+            L[c:e, c] = col
+            if j + 1 < w:
+                diag[j + 1 :, j + 1 :] -= np.outer(col[1:], col[1:])
+        kept = np.flatnonzero(keep[b:e])
+        if e < n and len(kept):
+            factor = L[b:e, b:e][np.ix_(kept, kept)]
+            L[e:, b + kept] = panel[w:, kept] @ lower_triangular_inverse(factor).T
     return L, keep
 
 
