@@ -142,12 +142,16 @@ def two_sided_rapm_ratings(
 def default_anchor(rows: DataFrame) -> str:
     """The player whose first appearance is the latest when the rows are ordered
     by their slots (NULLs last) and each row's players by slot position; the
-    column a least-squares fit in first-appearance order would find aliased."""
-    keyed = rows.select(
-        F.posexplode(F.array(*[F.col(s) for s in SLOTS])).alias("pos", "player_id"),
-        *[F.struct(F.col(s).isNull().alias("n"), F.col(s).alias("v")).alias(s) for s in SLOTS],
-    ).where(F.col("player_id").isNotNull())
-    first = keyed.groupBy("player_id").agg(F.min(F.struct(*SLOTS, "pos")).alias("first"))
+    column a least-squares fit in first-appearance order would find aliased.
+
+    The rows are sorted once (range-partitioned) and numbered in that order,
+    so each player's first appearance is a plain minimum of a number."""
+    ordered = rows.select(*SLOTS).orderBy(*[F.col(s).asc_nulls_last() for s in SLOTS])
+    numbered = ordered.withColumn("_row", F.monotonically_increasing_id())
+    keyed = numbered.select("_row", F.posexplode(F.array(*SLOTS)).alias("pos", "player_id")).where(
+        F.col("player_id").isNotNull()
+    )
+    first = keyed.groupBy("player_id").agg(F.min(F.col("_row") * len(SLOTS) + F.col("pos")).alias("first"))
     row = first.orderBy(F.col("first").desc(), F.col("player_id").desc()).limit(1).collect()
     if not row:
         raise ValueError("no model rows to choose an anchor from")

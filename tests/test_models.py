@@ -175,3 +175,28 @@ def test_correlation_report_matches_numpy(spark):
         assert r["n"] == len(both)
         if len(both) >= 2 and both[a].std() > 0 and both[b].std() > 0:
             assert abs(r["r"] - np.corrcoef(both[a], both[b])[0, 1]) < 1e-9
+
+
+def brute_force_anchor(slot_rows):
+    """Latest first appearance, rows in slot order with NULLs last."""
+    order = sorted(slot_rows, key=lambda r: tuple((v is None, v or "") for v in r))
+    first = {}
+    for i, r in enumerate(order):
+        for pos, p in enumerate(r):
+            if p is not None and p not in first:
+                first[p] = (i, pos)
+    return max(first, key=lambda p: (first[p], p))
+
+
+def test_default_anchor_matches_brute_force(spark, rows):
+    # Real rows plus made-up ones with NULL slots and ids of unequal length.
+    extra = [
+        ("9", None, "5", "77", "1", "2", "3", "4", "6", None),
+        ("9", "10", "5", "77", "1", "2", "3", "4", "6", "8"),
+        (None, None, None, None, None, None, None, None, None, "999999"),
+        ("9", None, "5", "77", "1", "2", "3", "4", "6", "zz"),
+    ]
+    real = [tuple(r) for r in rows.select(*SLOTS).collect()]
+    for slot_rows in [real, extra, real + extra]:
+        df = spark.createDataFrame(slot_rows, ", ".join(f"{s} string" for s in SLOTS))
+        assert R.default_anchor(df) == brute_force_anchor(slot_rows)
