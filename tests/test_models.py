@@ -200,3 +200,16 @@ def test_default_anchor_matches_brute_force(spark, rows):
     for slot_rows in [real, extra, real + extra]:
         df = spark.createDataFrame(slot_rows, ", ".join(f"{s} string" for s in SLOTS))
         assert R.default_anchor(df) == brute_force_anchor(slot_rows)
+
+
+def test_feature_dictionary_refuses_shared_keys(spark, rows, monkeypatch):
+    from stintwise.models import moments as M
+
+    generic = M.net_features(rows)
+    names = M.feature_dictionary(generic)
+    assert names["feature"].tolist() == sorted(names["feature"])
+    assert names["key"].is_unique
+    # A key that collides on purpose: every six-digit id gets the same key.
+    monkeypatch.setattr(M, "feature_key", lambda name: F.length(name).cast("long"))
+    with pytest.raises(ValueError, match="share a 64-bit key"):
+        M.feature_dictionary(generic)
