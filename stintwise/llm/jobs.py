@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stintwise.llm.byte_bpe import decode_tokens, encode_texts
+from stintwise.llm.contamination import find_contamination
 from stintwise.llm.order_minhash import compare_with_next
 from stintwise.llm.quality import quality_scores
 from stintwise.llm.toxicity import toxicity_scores
@@ -65,3 +66,17 @@ def tokenize_documents(spark: SparkSession, folder: str, vocabulary: str | None
     tokens = encode_texts(_table(spark, folder, "documents").select("doc_id", "text"), vocabulary).drop("text")
     decoded = decode_tokens(tokens, vocabulary)
     return decoded.select("doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def find_benchmark_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document lie in passages of which benchmark items."""
+    found = find_contamination(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    names = F.array_join(F.array_sort(F.col("item_ids").cast("array<string>")), ",")
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("hits").cast("long").alias("n_hit"),
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(names.cast("binary"), 256).alias("items_sha256"),
+        (F.size("hits") > 0).alias("contaminated"),
+    )

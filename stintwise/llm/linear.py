@@ -31,7 +31,7 @@ class Training:
     without meaning grows with that root.
     """
 
-    max_documents: int = 16_000
+    max_documents: int = 12_000
     epochs: int = 6
     min_documents: int = 4
     alpha: float = 1.0
@@ -55,15 +55,16 @@ def fit(texts: list[pa.Array], labels: np.ndarray, features: Features, how: Trai
     for column in texts:
         for _, count, found, of in features(column):
             bounds = np.searchsorted(of, np.arange(count + 1))
+            found = _short(found)
             rows += [np.unique(found[a:b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-    names, counts = np.unique(np.concatenate([*rows, np.zeros(0, np.uint64)]), return_counts=True)
+    names, counts = np.unique(np.concatenate([*rows, np.zeros(0, np.uint32)]), return_counts=True)
     names = names[counts >= how.min_documents]
     index = []
     for found in rows:
         at = np.searchsorted(names, found)
         known = at < len(names)
         known[known] = names[at[known]] == found[known]
-        index.append(np.append(at[known], len(names)))  # the last feature is the intercept
+        index.append(np.append(at[known], len(names)).astype(np.int32))  # the last feature is the intercept
     lead, squares = np.zeros(len(names) + 1), np.zeros(len(names) + 1)
     l1 = np.full(len(names) + 1, how.l1 * np.sqrt(len(labels)))
     l1[-1] = 0
@@ -87,6 +88,11 @@ def fit(texts: list[pa.Array], labels: np.ndarray, features: Features, how: Trai
     return Weights(names[kept], final[kept], float(start + final[-1]))
 
 
+def _short(features: np.ndarray) -> np.ndarray:
+    """The upper half of the hashes: enough for the features that keep a weight, in half the memory."""
+    return (features >> np.uint64(32)).astype(np.uint32)
+
+
 def probability(total: np.ndarray | float) -> np.ndarray | float:
     return 1 / (1 + np.exp(-np.clip(total, -35, 35)))
 
@@ -95,9 +101,10 @@ def score(column: pa.Array, weights: Weights, features: Features) -> np.ndarray:
     """Probability of label 1 for every text: the sum of the weights of its distinct features."""
     out = np.full(len(column), weights.intercept)
     likely = np.zeros(1 << 16, bool)  # most features have no weight; a look at 16 bits tells
-    likely[(weights.features >> np.uint64(48)).astype(np.int64)] = True
+    likely[weights.features >> np.uint32(16)] = True
     for first, count, found, of in features(column):
-        some = likely[(found >> np.uint64(48)).astype(np.int64)]
+        found = _short(found)
+        some = likely[found >> np.uint32(16)]
         found, of = found[some], of[some]
         at = np.searchsorted(weights.features, found)
         known = at < len(weights.features)
@@ -128,14 +135,14 @@ def train_on_spark(docs: DataFrame, labels: DataFrame, label: str, features: Fea
         texts = table["text"].combine_chunks()
         pieces = [texts.take(pa.array(part)) for part in np.array_split(order, max(len(order) // 500, 1)) if len(part)]
         model = fit(pieces, table["label"].to_numpy()[order], features, how)
-        names = np.append(model.features, 0).astype(np.uint64).view(np.int64)
+        names = np.append(model.features, np.uint32(0)).astype(np.int64)
         yield pa.RecordBatch.from_arrays([pa.array(names), pa.array(np.append(model.values, model.intercept))], ["feature", "weight"])
 
     rows = rows.select(F.col("doc_id").cast("long").alias("doc_id"), "text", "label").repartition(1)
     table = rows.mapInArrow(train, schema).toPandas()
     if table.empty:
-        return Weights(np.zeros(0, np.uint64), np.zeros(0), 0.0)
-    return Weights(table["feature"].to_numpy()[:-1].view(np.uint64), table["weight"].to_numpy()[:-1], float(table["weight"].iloc[-1]))
+        return Weights(np.zeros(0, np.uint32), np.zeros(0), 0.0)
+    return Weights(table["feature"].to_numpy()[:-1].astype(np.uint32), table["weight"].to_numpy()[:-1], float(table["weight"].iloc[-1]))
 
 
 def _order(ids: np.ndarray) -> np.ndarray:
