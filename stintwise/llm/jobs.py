@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from stintwise.llm.byte_bpe import decode_tokens, encode_texts
 from stintwise.llm.contamination import find_contamination
+from stintwise.llm.near_duplicates import near_duplicates
 from stintwise.llm.order_minhash import compare_with_next
 from stintwise.llm.quality import quality_scores
 from stintwise.llm.toxicity import toxicity_scores
@@ -80,3 +81,8 @@ def find_benchmark_texts(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(names.cast("binary"), 256).alias("items_sha256"),
         (F.size("hits") > 0).alias("contaminated"),
     )
+
+
+def find_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the first of its near-duplicates."""
+    return near_duplicates(_table(spark, folder, "documents")).drop("row_id")
