@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 
 from stintwise.llm.byte_bpe import decode_tokens, encode_texts
 from stintwise.llm.contamination import find_contamination
+from stintwise.llm.licenses import known_licenses, scan_licenses
 from stintwise.llm.near_duplicates import near_duplicates
 from stintwise.llm.order_minhash import compare_with_next
 from stintwise.llm.quality import quality_scores
+from stintwise.llm.repeated_lines import remove_repeated_lines
+from stintwise.llm.repeated_passages import remove_repeated_passages
 from stintwise.llm.toxicity import toxicity_scores
 from stintwise.llm.url_filter import judge_urls
 
@@ -86,3 +89,18 @@ def find_benchmark_texts(spark: SparkSession, folder: str) -> DataFrame:
 def find_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the first of its near-duplicates."""
     return near_duplicates(_table(spark, folder, "documents")).drop("row_id")
+
+
+def scan_document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """The licence that every document is, and those that its lines name."""
+    return scan_licenses(_table(spark, folder, "documents"), known_licenses(spark))
+
+
+def drop_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the line runs that an earlier one has."""
+    return remove_repeated_lines(_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def drop_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages of several sentences that an earlier one has."""
+    return remove_repeated_passages(_table(spark, folder, "documents").select("doc_id", "text"))

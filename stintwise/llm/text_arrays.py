@@ -73,12 +73,8 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return out[0], out[1]
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray, kinds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of every word, and where each row's words begin in that list.
-
-    A word is an unbroken run of bytes of one kind above 0 (`kinds` gives each
-    byte's) within one row.  Equal words have equal hashes.
-    """
+def word_edges(data: np.ndarray, offsets: np.ndarray, kinds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where words start and end: unbroken runs of bytes of one kind above 0 within one row."""
     kind = kinds[data]
     inside = kind > 0
     heads, tails = inside.copy(), inside.copy()
@@ -88,7 +84,12 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, kinds: np.ndarray) -> tup
     edges = np.unique(offsets[(offsets > 0) & (offsets < len(data))])
     heads[edges] = inside[edges]
     tails[edges - 1] = inside[edges - 1]
-    starts, ends = np.flatnonzero(heads), np.flatnonzero(tails) + 1
+    return np.flatnonzero(heads), np.flatnonzero(tails) + 1
+
+
+def word_hashes(data: np.ndarray, offsets: np.ndarray, kinds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every word (see `word_edges`), and where each row's words begin in that list."""
+    starts, ends = word_edges(data, offsets, kinds)
     hashes = np.empty(len(starts), np.uint64)
     first = 0
     while first < len(starts):
@@ -103,6 +104,13 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, kinds: np.ndarray) -> tup
     return mix(hashes), np.searchsorted(starts, offsets)
 
 
+def run_hashes(words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of the word sequences from `starts` up to `ends`, equal for equal sequences."""
+    power, inverse = _powers(1 << max(len(words), SLICE_BYTES).bit_length())
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * power[: len(words)])])
+    return mix((sums[ends] - sums[starts]) * inverse[starts])
+
+
 def grams(words: np.ndarray, rows: np.ndarray, steps: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of word tuples (word i, word i + steps[0], word i + steps[1], ...) and their rows.
 
