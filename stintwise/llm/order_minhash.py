@@ -87,7 +87,7 @@ def _in_sequence(docs: DataFrame, partitions: int) -> DataFrame:
     """
     marks = [x / partitions for x in range(1, partitions)] or [0.5]
     found = docs.agg(F.max("doc_id"), F.percentile_approx("doc_id", marks, 10_000)).first()
-    bounds = sorted({found[0], *(found[1] if partitions > 1 else [])} - {None}, reverse=True)
+    bounds = sorted({found[0], *(found[1] or [] if partitions > 1 else [])} - {None}, reverse=True)
     last = max(len(bounds) - 1, 0)
     above = F.size(F.filter(F.array(*map(F.lit, bounds)), lambda bound: bound >= F.col("doc_id"))) - 1 if bounds else F.lit(0)
     at = F.when(F.col("doc_id").isNull(), last).otherwise(above)
