@@ -45,18 +45,20 @@ def read_ranks(vocabulary: bytes) -> dict[bytes, int]:
 class Codec:
     """Encodes and decodes texts with one vocabulary.
 
-    Words already merged are remembered, `remembered` of them at most; the rest is
-    merged again when it returns, so the bound changes speed only.
+    Words already merged are remembered.  Beyond `remembered` of them, those that came
+    back since the last clearing stay and the others are merged again when they return, so
+    the bound changes speed and memory only.
     """
 
     long_word = 128  #: The recursive query takes a round per merge; longer words go through a queue.
-    block = 20_000  #: Words merged by one query.
+    block = 10_000  #: Words merged by one query.
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, remembered: int = 400_000):
+    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, remembered: int = 200_000):
         self.pattern = regex.compile(pattern.replace(r"[^\s", r"[^\p{White_Space}").replace(r"\s", r"\p{White_Space}").replace(r"\S", r"\P{White_Space}"))
         self.remembered = remembered
         self.words: dict[str, bytes] = {}
         self.after_space: dict[str, bytes] = {}
+        self.returned: set[str] = set()
         self.bytes = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
         pairs = [
             (ranks[token[:cut]], ranks[token[cut:]], rank)
@@ -65,7 +67,7 @@ class Codec:
             if token[:cut] in ranks and token[cut:] in ranks
         ]
         self.merges = {(left, right): merged for left, right, merged in pairs}
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "400MB", "temp_directory": ""})
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "250MB", "temp_directory": ""})
         merges = pa.table(dict(zip(("l", "r", "merged"), np.array(pairs, np.int32).reshape(-1, 3).T, strict=True)))
         vocabulary = pa.table({"id": pa.array(ranks.values(), pa.int32()), "token": [token.decode("latin-1") for token in ranks]})
         for name, table in (("merges", merges), ("vocabulary", vocabulary)):
@@ -75,8 +77,11 @@ class Codec:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Packed token ids of each text."""
-        if max(len(self.words), len(self.after_space)) > self.remembered:
-            self.words, self.after_space = {}, {}
+        if len(self.after_space) > self.remembered:
+            self.after_space = {x: self.after_space[x] for x in self.returned}
+            self.returned = set()
+        if len(self.words) > self.remembered:
+            self.words = {}
         parts: list[list[str]] = []
         whole, spaced = set(), set()
         for text in texts:
@@ -90,6 +95,7 @@ class Codec:
                 whole.update(self.pattern.findall(part[0]))
                 spaced.update(part[1:])
             parts.append(part)
+        self.returned |= spaced & self.after_space.keys()
         new = {x: self.pattern.findall(" " + x) for x in spaced.difference(self.after_space)}
         self._learn(whole.union(*new.values()).difference(self.words))
         words = self.words.__getitem__
