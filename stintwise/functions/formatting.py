@@ -21,5 +21,7 @@ def number_text(x: Column, decimals: int, signed: bool = False) -> Column:
 
 
 def percent_text(x: Column) -> Column:
-    """A share as a whole percent with '%'."""
-    return F.concat(number_text(x * F.lit(100.0), 0), F.lit("%"))
+    """A share as a whole percent with '%'.
+
+    The share is rounded to hundredths first: times 100 it may fall just short of a half."""
+    return F.concat(number_text(F.round(x.cast("double"), 2) * F.lit(100.0), 0), F.lit("%"))

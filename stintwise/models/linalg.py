@@ -52,7 +52,8 @@ def multishift_cg(matvec, rhs: np.ndarray, shifts, tol: float = 1e-10, max_iter:
     every shifted system is positive definite.  The smallest shift is the
     base system; the others reuse its residuals (multi-shift conjugate
     gradients), so a whole penalty path costs about as much as its hardest
-    point.  Returns an array of shape (len(shifts), n).
+    point.  Returns an array of shape (len(shifts), n); raises ArithmeticError if a
+    system does not reach the tolerance within max_iter steps.
     """
     shifts = np.asarray(shifts, dtype=np.float64)
     n = rhs.shape[0]
@@ -92,8 +93,8 @@ def multishift_cg(matvec, rhs: np.ndarray, shifts, tol: float = 1e-10, max_iter:
         rnorm = math.sqrt(rr)
         active = active & (np.abs(zeta) * rnorm > tol * bnorm)
         if not active.any():
-            break
-    return x
+            return x
+    raise ArithmeticError(f"no solution within {tol:g} after {limit} steps; a larger penalty converges faster")
 
 
 def semidefinite_cholesky(gram: np.ndarray, tol: float = 1e-10, block: int = 64):
@@ -150,64 +151,22 @@ def lower_triangular_inverse(L: np.ndarray, leaf: int = 256) -> np.ndarray:
     return out
 
 
-def _beta_continued_fraction(a, b, x, iterations: int = 400, eps: float = 1e-15):
-    tiny = 1e-300
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c = np.ones_like(x)
-    d = 1.0 - qab * x / qap
-    d = np.where(np.abs(d) < tiny, tiny, d)
-    d = 1.0 / d
-    h = d.copy()
-    for m in range(1, iterations + 1):
-        m2 = 2.0 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = np.where(np.abs(d) < tiny, tiny, d)
-        c = 1.0 + aa / c
-        c = np.where(np.abs(c) < tiny, tiny, c)
-        d = 1.0 / d
-        h = h * d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = np.where(np.abs(d) < tiny, tiny, d)
-        c = 1.0 + aa / c
-        c = np.where(np.abs(c) < tiny, tiny, c)
-        d = 1.0 / d
-        delta = d * c
-        h = h * delta
-        if np.all(np.abs(delta - 1.0) < eps):
-            break
-    return h
-
-
-def regularized_incomplete_beta(a: np.ndarray, b: np.ndarray, x: np.ndarray) -> np.ndarray:
-    """I_x(a, b) by the continued fraction, using the symmetry that converges."""
-    a = np.asarray(a, dtype=np.float64)
-    b = np.asarray(b, dtype=np.float64)
-    x = np.asarray(x, dtype=np.float64)
-    a, b, x = np.broadcast_arrays(a, b, x)
-    out = np.zeros_like(x)
-    inside = (x > 0.0) & (x < 1.0)
-    out[x >= 1.0] = 1.0
-    if inside.any():
-        ai, bi, xi = a[inside], b[inside], x[inside]
-        lg = np.vectorize(math.lgamma)
-        front = np.exp(lg(ai + bi) - lg(ai) - lg(bi) + ai * np.log(xi) + bi * np.log1p(-xi))
-        direct = xi < (ai + 1.0) / (ai + bi + 2.0)
-        res = np.empty_like(xi)
-        if direct.any():
-            res[direct] = front[direct] * _beta_continued_fraction(ai[direct], bi[direct], xi[direct]) / ai[direct]
-        flip = ~direct
-        if flip.any():
-            res[flip] = 1.0 - front[flip] * _beta_continued_fraction(
-                bi[flip], ai[flip], 1.0 - xi[flip]
-            ) / bi[flip]
-        out[inside] = res
-    return out
-
+def student_t_two_sided_p(t: np.ndarray, df: float, nodes: int = 200) -> np.ndarray:
+    """P(|T| >= |t|) for Student's t with df degrees of freedom.
 
-def student_t_two_sided_p(t: np.ndarray, df: float) -> np.ndarray:
-    """P(|T| >= |t|) for Student's t with df degrees of freedom."""
-    t = np.asarray(t, dtype=np.float64)
-    x = df / (df + t * t)
-    return regularized_incomplete_beta(np.full_like(t, df / 2.0), np.full_like(t, 0.5), x)
+    With T = sqrt(df) tan(angle) the density becomes a power of the cosine on a
+    finite interval, which is integrated from |t| on by Gauss-Legendre quadrature.
+    The interval ends where the power has fallen by a factor of at least e**80.
+    """
+    begin = np.arctan(np.abs(np.asarray(t, dtype=np.float64)) / math.sqrt(df))
+    end = np.minimum(np.sqrt(begin**2 + 160.0 / df), math.pi / 2)
+    points, weights = np.polynomial.legendre.leggauss(nodes)
+    half = (end - begin)[..., None] / 2
+    angles = begin[..., None] + half * (points + 1.0)
+    power = np.exp((df - 1.0) / 2 * np.log1p(-np.minimum(np.sin(angles) ** 2, 1.0 - 1e-300 - 1e-16)))
+    if df > 1e6:  # the difference of the two log-gammas would cancel
+        log_scale = 0.5 * math.log(df / 2) - 0.25 / df
+    else:
+        log_scale = math.lgamma((df + 1) / 2) - math.lgamma(df / 2)
+    total = 2.0 / math.sqrt(math.pi) * math.exp(log_scale) * (half * weights * power).sum(axis=-1)
+    return np.minimum(total, 1.0)

@@ -49,18 +49,12 @@ def player_frame(spark: SparkSession, pdf: pd.DataFrame, schema: str) -> DataFra
     )
 
 
-def known_weights(rows: DataFrame, null_weights: str = "raise") -> DataFrame:
-    """The rows to fit.  A NULL weight comes from a game with no type: by
-    default the fit refuses such rows; null_weights="drop" leaves them out."""
-    if null_weights == "drop":
-        return rows.where(F.col("weight").isNotNull())
-    if null_weights != "raise":
-        raise ValueError("null_weights must be 'raise' or 'drop'")
+def known_weights(rows: DataFrame) -> DataFrame:
+    """The rows to fit; a NULL weight is refused, as no fit could say what it left out."""
     bad = rows.where(F.col("weight").isNull()).limit(1).count()
     if bad:
         raise ValueError(
-            "model rows hold a NULL weight (a game with no type); fix the games table, "
-            "or pass null_weights='drop' to leave those rows out"
+            "model rows hold a NULL weight; give games without a type one with stints.with_known_types"
         )
     return rows
 
@@ -129,10 +123,10 @@ def split_sides(coefs: pd.DataFrame, separator: str = SIDE_SEPARATOR) -> pd.Data
 
 
 def two_sided_rapm_ratings(
-    spark: SparkSession, rows: DataFrame, lam: float = DEFAULT_PENALTY, null_weights: str = "raise"
+    spark: SparkSession, rows: DataFrame, lam: float = DEFAULT_PENALTY
 ) -> DataFrame:
     """Offensive and defensive RAPM from one joint ridge fit of side ratings."""
-    rows = known_weights(rows, null_weights)
+    rows = known_weights(rows)
     coefs = ridge_coefficients(two_sided_features(rows, SIDE_SEPARATOR), lam)
     out = split_sides(coefs)
     schema = "player_id string, ORAPM double, DRAPM double, RAPM double"
@@ -310,10 +304,9 @@ def two_sided_penalty_search(
     folds: int = 5,
     lambdas=None,
     count: int = 100,
-    null_weights: str = "raise",
 ) -> DataFrame:
     """Five-fold search over penalties for the two-sided model."""
-    rows = known_weights(rows, null_weights)
+    rows = known_weights(rows)
     keys = ["game_type", "game_phase", *SLOTS, "team"]
     curve = penalty_search(two_sided_features(rows, SIDE_SEPARATOR), keys, folds, lambdas, count)
     return player_frame(spark, curve, PENALTY_CURVE_SCHEMA)

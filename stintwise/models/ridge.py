@@ -48,16 +48,14 @@ def standardisation(m: Moments):
     return mx, my, var, cov, float(np.sqrt(var_y)), active
 
 
-def lambda_grid(m: Moments, count: int = 100, min_ratio: float | None = None) -> np.ndarray:
+def lambda_grid(m: Moments, count: int = 100, min_ratio: float = 1e-4) -> np.ndarray:
     """Decreasing log-spaced penalties from the smallest one that zeroes every
     coefficient (taken at the 0.001 mixing limit of the ridge) down to
-    min_ratio times it: 1e-4, or 1e-2 when there are fewer rows than features."""
+    min_ratio times it."""
     mx, my, var, cov, s_y, active = standardisation(m)
     if not active.any() or s_y == 0.0:
         return np.array([1.0])
     top = float(np.max(np.abs(cov[active]) / np.sqrt(var[active]))) / 0.001
-    if min_ratio is None:
-        min_ratio = 1e-2 if m.rows < m.size else 1e-4
     return np.exp(np.linspace(np.log(top), np.log(top * min_ratio), count))
 
 

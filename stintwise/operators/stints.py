@@ -108,6 +108,11 @@ def _context_columns(agg: DataFrame) -> DataFrame:
     )
 
 
+def with_known_types(contexts: DataFrame) -> DataFrame:
+    """Give play of games without a type the weight of ordinary games, so that it stays in the fit."""
+    return contexts.withColumn("game_type", F.coalesce("game_type", F.lit(1.0)))
+
+
 def side_observations(contexts: DataFrame) -> DataFrame:
     """Each context stint becomes one row per attacking side with its
     possessions, points, offensive rating and weight.  No shuffle."""

@@ -16,7 +16,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stintwise.functions.lineage import checkpoint_dir
+from stintwise.functions.lineage import checkpoint_dir, reuse
 from stintwise.models import ratings as R
 from stintwise.operators import actions as A
 from stintwise.operators import design as D
@@ -27,6 +27,7 @@ from stintwise.operators import stints as S
 from stintwise.operators import teams as T
 from stintwise.plans import reports as REP
 from stintwise.sources.league import TABLES, ingest_league_files, read_league, write_report
+from stintwise.sources.schemas import ACTION_KEY
 
 
 def output_dir(spark: SparkSession, name: str) -> str:
@@ -117,7 +118,10 @@ def net_stint_qualification(spark, path):
 
 
 def net_model_rows(spark, path):
-    return D.net_model_rows(S.net_stints(_enriched(spark, path)))
+    """The net model's rows; stints with a player on both sides go to a report table."""
+    rows, conflicts = D.net_model_split(reuse(S.net_stints(_enriched(spark, path))))
+    write_report(conflicts, output_dir(spark, "players_on_both_sides"))
+    return rows
 
 
 def two_sided_model_rows(spark, path):
@@ -243,12 +247,12 @@ def game_phase_summary(spark, path):
 
 def action_quarantine(spark, path):
     """Every distinct action with its reason; the quarantined ones are also
-    written to their own table."""
+    written whole to their own table, so that they can be inspected and repaired."""
     t = _tables(spark, path, ("actions", "games"))
-    checked = Q.action_quarantine(t["actions"], t["games"])
+    checked = Q.checked_actions(t["actions"], t["games"])
     written = write_report(checked, output_dir(spark, "action_checks"))
     write_report(written.where(F.col("reason").isNotNull()), output_dir(spark, "action_quarantine"))
-    return written
+    return written.select(*ACTION_KEY, "reason", "repeats")
 
 
 def lineup_slot_anomalies(spark, path):
@@ -350,3 +354,25 @@ def rapm_penalty_path(spark, path):
 
 def five_man_unit_minutes(spark, path):
     return T.five_man_unit_minutes(_enriched(spark, path))
+
+
+def tuned_leaderboards(spark, path):
+    """Both top-ten leaderboards at the penalties that cross-validation picks; the
+    error curves and the boards are written as reports."""
+    run = _run(spark, path)
+    curves = {
+        "net": R.net_penalty_search(spark, run.net_rows(), folds=10),
+        "two_sided": R.two_sided_penalty_search(spark, run.two_sided_rows(), folds=5),
+    }
+    for name, curve in curves.items():
+        write_report(curve, output_dir(spark, f"{name}_penalties"))
+    boards = REP.tuned_leaderboards(run, *[R.chosen_penalty(curve) for curve in curves.values()])
+    return write_report(boards, output_dir(spark, "tuned_leaderboards"), partition_by=["board"])
+
+
+def metric_pair_counts(spark, path):
+    return REP.metric_pair_counts(_run(spark, path))
+
+
+def lineup_fit(spark, path):
+    return REP.lineup_fit(_run(spark, path))

@@ -15,7 +15,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stintwise.functions.columns import player_label
+from stintwise.functions.columns import player_label, sorted_unit
 from stintwise.functions.formatting import number_text, percent_text
 from stintwise.functions.lineage import reuse
 from stintwise.functions.ranking import with_positions
@@ -30,9 +30,10 @@ from stintwise.operators.stints import (
     context_stints_from_facts,
     net_stints_from_facts,
     side_observations,
+    with_known_types,
 )
 from stintwise.sources.league import write_report
-from stintwise.sources.schemas import GAME_KEY
+from stintwise.sources.schemas import GAME_KEY, SLOTS
 
 CORRELATION_METRICS = ["RAPM", "APM", "PM", "NETRTG_ON", "RECORD"]
 
@@ -58,7 +59,7 @@ class LeagueRun:
     def two_sided_rows(self) -> DataFrame:
         return self.memo(
             "two_sided_rows",
-            lambda: reuse(two_sided_model_rows(side_observations(context_stints_from_facts(self.facts)))),
+            lambda: reuse(two_sided_model_rows(side_observations(with_known_types(context_stints_from_facts(self.facts))))),
         )
 
     def profile(self) -> DataFrame:
@@ -81,10 +82,10 @@ class LeagueRun:
             ("apm", anchor), lambda: R.apm_ratings(self.spark, self.net_rows(), anchor, self.net_moments())
         )
 
-    def two_sided(self, lam: float, null_weights: str = "raise") -> DataFrame:
+    def two_sided(self, lam: float) -> DataFrame:
         return self.memo(
-            ("two_sided", lam, null_weights),
-            lambda: R.two_sided_rapm_ratings(self.spark, self.two_sided_rows(), lam, null_weights),
+            ("two_sided", lam),
+            lambda: R.two_sided_rapm_ratings(self.spark, self.two_sided_rows(), lam),
         )
 
 
@@ -113,11 +114,11 @@ def impact_results(run: LeagueRun, lam: float = R.DEFAULT_PENALTY, anchor: str |
 
 
 def two_sided_results(
-    run: LeagueRun, lam: float = R.DEFAULT_PENALTY, anchor: str | None = None, null_weights: str = "raise"
+    run: LeagueRun, lam: float = R.DEFAULT_PENALTY, anchor: str | None = None
 ) -> DataFrame:
     """Per player the two-sided ratings beside APM, profile and IMPACT."""
     return (
-        run.two_sided(lam, null_weights)
+        run.two_sided(lam)
         .join(run.apm(anchor), "player_id", "inner")
         .join(run.profile(), "player_id", "inner")
         .join(run.impact().select("player_id", "IMPACT"), "player_id", "left")
@@ -169,11 +170,10 @@ def two_sided_leaderboard(
     min_minutes: float = 1000.0,
     k: int = 10,
     report_path: str | None = None,
-    null_weights: str = "raise",
 ) -> DataFrame:
     """Top k players by two-sided RAPM, with its offensive and defensive parts."""
     board = _leaderboard(
-        two_sided_results(run, lam, anchor, null_weights), run.rosters, min_minutes, k, ["APM", "ORAPM", "DRAPM", "RAPM"]
+        two_sided_results(run, lam, anchor), run.rosters, min_minutes, k, ["APM", "ORAPM", "DRAPM", "RAPM"]
     )
     return write_report(board, report_path) if report_path else board
 
@@ -275,6 +275,75 @@ def metric_distributions(
     )
 
 
+def metric_pair_counts(
+    run: LeagueRun,
+    lam: float = R.DEFAULT_PENALTY,
+    anchor: str | None = None,
+    bins: int = 20,
+    min_minutes: float = 100.0,
+) -> DataFrame:
+    """Players per non-empty cell of every pair of metrics, each in equal-width
+    bins over all its values; the scatter panels beside the correlations."""
+    df = reuse(_metric_frame(run, lam, anchor, min_minutes))
+    ends = df.agg(*[f(m).alias(f"{f.__name__}_{m}") for m in CORRELATION_METRICS for f in (F.min, F.max)]).first()
+
+    def bin_of(metric: str):
+        low, high = ends[f"min_{metric}"], ends[f"max_{metric}"]
+        if low is None or low == high:
+            return F.when(F.col(metric).isNotNull(), F.lit(1))
+        return F.least(F.floor((F.col(metric) - F.lit(low)) / F.lit((high - low) / bins)).cast("int") + 1, F.lit(bins))
+
+    pairs = [
+        F.struct(F.lit(a).alias("metric_a"), F.lit(b).alias("metric_b"), F.when(F.col(a).isNotNull(), bin_of(a)).alias("bin_a"), F.when(F.col(b).isNotNull(), bin_of(b)).alias("bin_b"))
+        for i, a in enumerate(CORRELATION_METRICS)
+        for b in CORRELATION_METRICS[i + 1 :]
+    ]
+    cells = df.select(F.inline(F.array(*pairs))).where("bin_a IS NOT NULL AND bin_b IS NOT NULL")
+    return cells.groupBy("metric_a", "metric_b", "bin_a", "bin_b").agg(F.count(F.lit(1)).alias("players"))
+
+
+def lineup_fit(run: LeagueRun, lam: float = R.DEFAULT_PENALTY) -> DataFrame:
+    """Net rating of every five-player unit against what its players' and its
+    opponents' ratings lead one to expect; both sides of a stint count."""
+    coefs = R.ridge_coefficients(run.net_moments(), lam)
+    ratings = run.rapm(lam)
+    rows = run.net_rows()
+    effect = F.coalesce(F.sum(F.col("value") * F.col("RAPM")), F.lit(0.0))
+    known = (
+        rows.select(*SLOTS, "label", "weight", F.inline("players"))
+        .join(ratings, "player_id", "left")
+        .groupBy(*SLOTS, "label", "weight")
+        .agg((F.lit(coefs.attrs["intercept"]) + effect).alias("expected"))
+    )
+    sides = [
+        F.struct(sorted_unit(slots).alias("unit"), (sign * F.col("label")).alias("label"), (sign * F.col("expected")).alias("expected"), "weight")
+        for slots, sign in ((SLOTS[:5], F.lit(1.0)), (SLOTS[5:], F.lit(-1.0)))
+    ]
+
+    def mean(column: str):
+        return F.sum(F.col(column) * F.col("weight")) / F.sum("weight")
+
+    return known.select(F.inline(F.array(*sides))).groupBy("unit").agg(
+        F.count(F.lit(1)).alias("stints"),
+        F.sum("weight").alias("possessions"),
+        mean("label").alias("net_rating"),
+        mean("expected").alias("expected"),
+        (mean("label") - mean("expected")).alias("fit"),
+    )
+
+
+def tuned_leaderboards(
+    run: LeagueRun, net_lam: float, two_sided_lam: float, anchor: str | None = None, min_minutes: float = 1000.0, k: int = 10
+) -> DataFrame:
+    """Both leaderboards in one table, each with the penalty of its own model."""
+    net = impact_leaderboard(run, net_lam, anchor, min_minutes, k)
+    two = two_sided_leaderboard(run, two_sided_lam, anchor, min_minutes, k)
+    missing = F.lit(None).cast("double")
+    net = net.select(F.lit("net").alias("board"), "*", missing.alias("ORAPM"), missing.alias("DRAPM"), F.lit(net_lam).alias("lambda"))
+    two = two.select(F.lit("two_sided").alias("board"), "*", F.lit(two_sided_lam).alias("lambda"))
+    return two.unionByName(net)
+
+
 def minutes_funnel(
     run: LeagueRun, lam: float = R.DEFAULT_PENALTY, anchor: str | None = None, bucket_minutes: float = 250.0
 ) -> DataFrame:

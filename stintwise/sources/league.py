@@ -23,11 +23,12 @@ def read_table(spark: SparkSession, path: str, table: str, fmt: str = "parquet",
 
     Parquet and ORC columns are matched by name through the schema.  CSV is
     read as text with its header, then each declared column is picked by name
-    and cast, so a file with reordered columns reads correctly.
+    and cast, so a file with reordered columns reads correctly.  NA is NULL
+    unless the option nullValue says otherwise.
     """
     schema = SCHEMAS[table]
     if fmt == "csv":
-        raw = spark.read.options(header=True, **options).csv(path)
+        raw = spark.read.options(**{"header": True, "nullValue": "NA", **options}).csv(path)
         present = set(raw.columns)
         cols = [
             (F.col(f"`{f.name}`") if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name)

@@ -44,7 +44,7 @@ GAMES = _fields(
         ("home_team_id", _S),
         ("away_team_id", _S),
         ("type", _S),
-        ("tipoff", T.TimestampType()),
+        ("tipoff", T.TimestampNTZType()),
     ]
 )
 

@@ -151,6 +151,18 @@ def test_student_t_p_values():
     assert np.allclose(p, [1.0, 0.0733880, 0.0733880, 0.05], atol=1e-6)
 
 
+def test_student_t_p_values_at_extreme_degrees_of_freedom():
+    assert np.allclose(student_t_two_sided_p(np.array([1.0, 12.7062]), 1.0), [0.5, 0.05], atol=1e-6)
+    assert np.allclose(student_t_two_sided_p(np.array([1.959964, 5.0]), 4e8), [0.05, 5.7330e-7], rtol=1e-4)
+
+
+def test_solver_refuses_an_unfinished_solution():
+    rng = np.random.default_rng(3)
+    half = rng.normal(size=(30, 30))
+    with pytest.raises(ArithmeticError):
+        multishift_cg(lambda v: half @ (half.T @ v), rng.normal(size=30), [1e-3], max_iter=2)
+
+
 def test_unidentified_ratings_are_null_not_nan(spark):
     t = read_league(spark, data_dir("sf0.01"), ["actions", "games"])
     rows = net_model_rows(net_stints(enrich(t["actions"], t["games"])))

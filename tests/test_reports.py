@@ -78,15 +78,7 @@ def test_metric_distributions(run, results):
         assert close(g[2], w[2]) and close(g[3], w[3])
 
 
-def has_null_weights(run) -> bool:
-    return run.two_sided_rows().where(F.col("weight").isNull()).count() > 0
-
-
 def test_best_offense_defense_players(run):
-    if has_null_weights(run):
-        with pytest.raises(ValueError, match="NULL weight"):
-            reports.best_offense_defense_players(run)
-        return
     got = reports.best_offense_defense_players(run).toPandas()
     ratings = run.two_sided(reports.R.DEFAULT_PENALTY).toPandas()
     profile = run.profile().select("player_id", "MIN", "GAMES").toPandas()
@@ -128,10 +120,6 @@ def test_display_strings(spark):
 
 
 def test_export_strings_follow_the_leaderboards(run):
-    if has_null_weights(run):
-        with pytest.raises(ValueError, match="NULL weight"):
-            reports.leaderboard_export_strings(run)
-        return
     got = reports.leaderboard_export_strings(run).toPandas()
     net = reports.impact_leaderboard(run).toPandas()
     mine = got[got["board"] == "net"].set_index("rank")
@@ -142,3 +130,35 @@ def test_export_strings_follow_the_leaderboards(run):
         assert row["ORAPM"] is None and row["DRAPM"] is None
         if r["RAPM"] is not None and not math.isnan(r["RAPM"]):
             assert float(row["RAPM"].replace(",", "")) == pytest.approx(r["RAPM"], abs=0.005 + 1e-12)
+
+
+def test_a_share_is_rounded_before_it_becomes_a_percentage(spark):
+    got = spark.range(1).select(percent_text(F.lit(23) / F.lit(40))).first()[0]
+    assert got == "58%"
+
+
+def test_tuned_boards_hold_ranked_players(run):
+    got = reports.tuned_leaderboards(run, 100.0, 200.0, min_minutes=20.0, k=5).toPandas()
+    results = reports.impact_results(run, 100.0).where("MIN >= 20").toPandas()
+    net = got[got["board"] == "net"]
+    assert net["rank"].tolist() == ["1.", "2.", "3.", "4.", "5."]
+    assert net["RAPM"].is_monotonic_decreasing and net["RAPM"].iloc[0] == pytest.approx(results["RAPM"].max())
+    assert net["ORAPM"].isna().all() and set(net["lambda"]) == {100.0}
+    per_game = results.set_index("player_id").loc[net["player_id"]]
+    assert net["PM"].tolist() == pytest.approx((per_game["PM"] / per_game["GAMES"]).tolist())
+    two = got[got["board"] == "two_sided"]
+    assert len(two) == 5 and (two["ORAPM"] + two["DRAPM"]).tolist() == pytest.approx(two["RAPM"].tolist())
+
+
+def test_pair_counts_sum_to_the_correlations_players(run):
+    cells = reports.metric_pair_counts(run, min_minutes=20.0).groupBy("metric_a", "metric_b").agg(F.sum("players").alias("n"))
+    pairs = {(r.metric_a, r.metric_b): r.n for r in reports.metric_correlation_report(run, min_minutes=20.0).collect() if r.n}
+    assert {(r.metric_a, r.metric_b): r.n for r in cells.collect()} == pairs
+
+
+def test_lineup_fit_shares_out_every_stint_twice(run):
+    got = reports.lineup_fit(run).toPandas()
+    rows = run.net_rows().agg(F.sum("weight"), F.count("weight")).first()
+    assert got["possessions"].sum() == pytest.approx(2 * rows[0]) and got["stints"].sum() == 2 * rows[1]
+    assert (got["net_rating"] - got["expected"]).tolist() == pytest.approx(got["fit"].tolist())
+    assert (got["net_rating"] * got["possessions"]).sum() == pytest.approx(0, abs=1e-4 * rows[0])
