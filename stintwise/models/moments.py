@@ -1,18 +1,17 @@
 """Weighted model moments, aggregated on Spark.
 
 A model row is ``features: array<struct<feature: string, value: double>>``
-with a ``label`` and a ``weight``.  Each row is augmented with a constant
-(kind 0) and its label (kind 2), and every unordered pair of the augmented
-entries is emitted with weight * product.  One hash aggregate over the pairs
-then yields, per group, the sums of w, w*y, w*y*y, w*x, w*x*y and w*x*x'.
-Partial aggregation collapses the pairs map-side, so what is shuffled and
-collected is bounded by the pairs of players who share the court, never by
-the number of rows.
-
-Features enter the pairs as the 64-bit xxhash of their name, so the
-aggregation groups on four numbers instead of two strings.  The names come
-back from a separate distinct over the features (sized by the players), which
-also proves that no two names share a hash before any moment is indexed.
+with a ``label`` and a ``weight``.  A constant and the label join the row's
+features, and every unordered pair of these entries is emitted with weight *
+product.  One hash aggregate over the pairs then yields, per group, the sums
+of w, w*y, w*y*y, w*x, w*x*y and w*x*x'.  Partial aggregation collapses the
+pairs map-side, so what is shuffled and collected is bounded by the pairs of
+players who share the court, never by the number of rows.
+
+Features enter the pairs as the 64-bit xxhash of their name.  The names come
+from a separate distinct over the features (sized by the players), which also
+proves that no two share a hash.  A summed pair is then stored under the two
+places in that list: two 32-bit numbers and the sum, 16 bytes in all.
 """
 
 from __future__ import annotations
@@ -26,8 +25,8 @@ from pyspark.sql import functions as F
 
 from stintwise.models.linalg import SymmetricSparse
 
-CONSTANT, FEATURE, LABEL = 0, 1, 2
-PAIR_COLUMNS = ["ka", "ia", "kb", "ib"]
+#: Places of the constant and the label; features count from 0.  Their keys are the same numbers.
+CONSTANT, LABEL = -2, -1
 
 
 def feature_key(name: Column) -> Column:
@@ -35,17 +34,12 @@ def feature_key(name: Column) -> Column:
     return F.xxhash64(name)
 
 
-def _augmented(features: Column, label: Column) -> Column:
-    no_key = F.lit(0).cast("long")
-    constant = F.array(F.struct(F.lit(CONSTANT).alias("k"), no_key.alias("i"), F.lit(1.0).alias("v")))
-    entries = F.transform(
-        features,
-        lambda f: F.struct(
-            F.lit(FEATURE).alias("k"), feature_key(f["feature"]).alias("i"), f["value"].cast("double").alias("v")
-        ),
-    )
-    target = F.array(F.struct(F.lit(LABEL).alias("k"), no_key.alias("i"), label.cast("double").alias("v")))
-    return F.concat(constant, entries, target)
+def _entries(features: Column, label: Column) -> Column:
+    def entry(key: Column, value: Column) -> Column:
+        return F.struct(key.cast("long").alias("key"), value.cast("double").alias("v"))
+
+    given = F.array(entry(F.lit(CONSTANT), F.lit(1.0)), entry(F.lit(LABEL), label))
+    return F.concat(given, F.transform(features, lambda f: entry(feature_key(f["feature"]), f["value"])))
 
 
 def feature_dictionary(rows: DataFrame) -> pd.DataFrame:
@@ -58,38 +52,35 @@ def feature_dictionary(rows: DataFrame) -> pd.DataFrame:
         .select("feature", feature_key(F.col("feature")).alias("key"))
         .toPandas()
     )
-    if names["key"].duplicated().any():
-        clash = names[names["key"].duplicated(keep=False)].sort_values("key")
+    shared = names["key"].duplicated(keep=False) | names["key"].isin([CONSTANT, LABEL])
+    if shared.any():
+        clash = names[shared].sort_values("key")
         raise ValueError(f"feature names share a 64-bit key: {clash['feature'].tolist()[:4]}")
     return names.sort_values("feature", kind="stable").reset_index(drop=True)
 
 
-def moment_pairs(rows: DataFrame, by: list[str] | None = None) -> DataFrame:
-    """Long table of summed pair products: (by..., ka, ia, kb, ib, s, n).
+def moment_sums(rows: DataFrame, names: pd.DataFrame, by: list[str] | None = None) -> DataFrame:
+    """Summed pair products: (by..., i int, j int, s double) with i <= j, places in `names`.
 
-    The augmented entries are exploded twice, which Spark runs in generated
-    code; the ordered filter keeps each unordered pair once.  Every row yields
-    up to a hundred and fifty pairs, so the rows are first spread round-robin
-    over the shuffle partitions: a few large input partitions (small model
-    tables are coalesced) would otherwise leave the explosion to a few tasks."""
+    The entries are exploded twice, which Spark runs in generated code; the
+    ordered filter keeps each unordered pair once.  Every row yields up to a
+    hundred and fifty pairs, so the rows are first spread round-robin over the
+    shuffle partitions: a few large input partitions (small model tables are
+    coalesced) would otherwise leave the explosion to a few tasks."""
     by = by or []
-    aug = _augmented(F.col("features"), F.col("label"))
-    spread = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    base = rows.repartition(spread).select(*by, F.col("weight").cast("double").alias("w"), aug.alias("aug"))
-    firsts = base.select(*by, "w", "aug", F.explode("aug").alias("a"))
-    pairs = firsts.select(*by, "w", "a", F.explode("aug").alias("b"))
-    later = (F.col("b.k") > F.col("a.k")) | ((F.col("b.k") == F.col("a.k")) & (F.col("b.i") >= F.col("a.i")))
-    return (
-        pairs.where(later)
-        .groupBy(
-            *by,
-            F.col("a.k").alias("ka"),
-            F.col("a.i").alias("ia"),
-            F.col("b.k").alias("kb"),
-            F.col("b.i").alias("ib"),
-        )
-        .agg(F.sum(F.col("w") * F.col("a.v") * F.col("b.v")).alias("s"), F.count(F.lit(1)).alias("n"))
-    )
+    spark = rows.sparkSession
+    spread = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    entries = _entries(F.col("features"), F.col("label")).alias("entries")
+    base = rows.repartition(spread).select(*by, F.col("weight").cast("double").alias("w"), entries)
+    firsts = base.select(*by, "w", "entries", F.explode("entries").alias("a"))
+    pairs = firsts.select(*by, "w", "a", F.explode("entries").alias("b")).where("b.key >= a.key")
+    sums = pairs.groupBy(*by, F.col("a.key").alias("a"), F.col("b.key").alias("b")).agg(F.sum(F.col("w") * F.col("a.v") * F.col("b.v")).alias("s"))
+
+    # One row per player, already held here: small enough for every executor.
+    keys = [CONSTANT, LABEL, *names["key"].tolist()]
+    places = spark.createDataFrame(list(zip(keys, range(CONSTANT, len(names)))), "key long, place int")
+    one, other = (F.broadcast(places.select(F.col("key").alias(key), F.col("place").alias(place))) for key, place in (("a", "i"), ("b", "j")))
+    return sums.join(one, "a").join(other, "b").select(*by, F.least("i", "j").alias("i"), F.greatest("i", "j").alias("j"), "s")
 
 
 def net_features(rows: DataFrame) -> DataFrame:
@@ -118,7 +109,7 @@ def two_sided_features(rows: DataFrame, separator: str = ":") -> DataFrame:
 class Moments:
     """Moments of one set of observations over a fixed feature index."""
 
-    names: np.ndarray  # feature names (or keys), index order
+    names: np.ndarray  # feature names, index order
     rows: int
     sw: float
     sy: float
@@ -131,82 +122,27 @@ class Moments:
     def size(self) -> int:
         return len(self.names)
 
-    def minus(self, other: "Moments") -> "Moments":
-        """These moments without the observations of other (same index)."""
-        g = SymmetricSparse(
-            np.concatenate([self._upper()[0], other._upper()[0]]),
-            np.concatenate([self._upper()[1], other._upper()[1]]),
-            np.concatenate([self._upper()[2], -other._upper()[2]]),
-            self.size,
-        )
-        return Moments(
-            self.names,
-            self.rows - other.rows,
-            self.sw - other.sw,
-            self.sy - other.sy,
-            self.syy - other.syy,
-            self.sx - other.sx,
-            self.sxy - other.sxy,
-            _compact(g),
-        )
-
-    def _upper(self):
-        g = self.gram
-        up = g.rows <= g.cols
-        return g.rows[up], g.cols[up], g.values[up]
-
-
-def _compact(g: SymmetricSparse) -> SymmetricSparse:
-    up = g.rows <= g.cols
-    r, c, v = g.rows[up], g.cols[up], g.values[up]
-    key = r * g.size + c
-    uniq, inv = np.unique(key, return_inverse=True)
-    vals = np.bincount(inv, weights=v)
-    return SymmetricSparse(uniq // g.size, uniq % g.size, vals, g.size)
-
-
-def moments_from_pairs(
-    pdf: pd.DataFrame, keys: np.ndarray | None = None, names: np.ndarray | None = None
-) -> Moments:
-    """Build Moments from the collected pair table of one group.
-
-    keys fixes the feature index (by default the sorted keys present); names
-    labels the features in that order (by default the keys themselves)."""
-    ka = pdf["ka"].to_numpy()
-    kb = pdf["kb"].to_numpy()
-    s = pdf["s"].to_numpy(dtype=np.float64)
-    if keys is None:
-        keys = np.unique(np.concatenate([pdf.loc[ka == FEATURE, "ia"].to_numpy(), pdf.loc[kb == FEATURE, "ib"].to_numpy()]))
-    keys = np.asarray(keys, dtype=np.int64)
-    if names is None:
-        names = keys
-    index = pd.Index(keys)
-
-    def scalar(mask):
-        return float(s[mask].sum())
-
-    const_const = (ka == CONSTANT) & (kb == CONSTANT)
-    rows = int(pdf.loc[const_const, "n"].sum())
-    sw = scalar(const_const)
-    sy = scalar((ka == CONSTANT) & (kb == LABEL))
-    syy = scalar((ka == LABEL) & (kb == LABEL))
-    p = len(keys)
-    sx = np.zeros(p)
-    sxy = np.zeros(p)
-    m = (ka == CONSTANT) & (kb == FEATURE)
-    np.add.at(sx, index.get_indexer(pdf.loc[m, "ib"]), s[m])
-    m = (ka == FEATURE) & (kb == LABEL)
-    np.add.at(sxy, index.get_indexer(pdf.loc[m, "ia"]), s[m])
-    m = (ka == FEATURE) & (kb == FEATURE)
-    i = index.get_indexer(pdf.loc[m, "ia"])
-    j = index.get_indexer(pdf.loc[m, "ib"])
-    gram = _compact(SymmetricSparse(np.minimum(i, j), np.maximum(i, j), s[m], p))
-    return Moments(names, rows, sw, sy, syy, sx, sxy, gram)
+
+def moments_of(i: np.ndarray, j: np.ndarray, s: np.ndarray, names: np.ndarray, rows: int = 0) -> Moments:
+    """Moments from the columns of one group's summed pairs."""
+
+    def single(a: int, b: int) -> float:
+        return float(s[(i == a) & (j == b)].sum())
+
+    def linear(a: int) -> np.ndarray:
+        at = (i == a) & (j >= 0)
+        return np.bincount(j[at], weights=s[at], minlength=len(names))
+
+    both = i >= 0
+    gram = SymmetricSparse(i[both], j[both], s[both], len(names))
+    return Moments(
+        names, rows, single(CONSTANT, CONSTANT), single(CONSTANT, LABEL), single(LABEL, LABEL), linear(CONSTANT), linear(LABEL), gram
+    )
 
 
 def collect_moments(rows: DataFrame) -> Moments:
     """Aggregate on Spark and bring the (player-sized) moments to the driver,
     indexed by feature name."""
     names = feature_dictionary(rows)
-    pairs = moment_pairs(rows).toPandas()
-    return moments_from_pairs(pairs, names["key"].to_numpy(), names["feature"].to_numpy())
+    sums = moment_sums(rows, names).toPandas()
+    return moments_of(*(sums[c].to_numpy() for c in "ijs"), names["feature"].to_numpy(), rows.count())

@@ -3,8 +3,8 @@ cross-validated penalty search.
 
 Spark aggregates the moments (see ``moments``); the solves run on numbers
 sized by the number of players.  Cross-validation runs one Python task per
-fold: each task receives the total moments and its fold's moments, fits the
-whole penalty path on the difference and scores it on the fold.
+fold: each task receives every pair's sums outside and inside its fold, fits
+the whole penalty path on the former and scores it on the latter.
 """
 
 from __future__ import annotations
@@ -18,19 +18,19 @@ from pyspark.sql import types as T
 from stintwise.functions.lineage import reuse
 from stintwise.models.least_squares import weighted_least_squares
 from stintwise.models.moments import (
-    PAIR_COLUMNS,
     Moments,
     collect_moments,
-    moment_pairs,
-    moments_from_pairs,
+    feature_dictionary,
+    moment_sums,
+    moments_of,
     net_features,
     two_sided_features,
 )
 from stintwise.models.ridge import held_out_error, lambda_grid, ridge_path
 from stintwise.sources.schemas import SLOTS
 
-# Penalty the reference analysis recorded for its two-sided model; used as the
-# default fixed penalty of the ridge fits.
+# A penalty found by cross-validation of the two-sided model on full seasons; the
+# default of the fits at a fixed penalty.
 DEFAULT_PENALTY = 243.7
 SIDE_SEPARATOR = ":"
 
@@ -200,30 +200,18 @@ _FOLD_SCHEMA = T.StructType(
         T.StructField("lambda", T.DoubleType()),
         T.StructField("error", T.DoubleType()),
         T.StructField("weight", T.DoubleType()),
-        T.StructField("rows", T.LongType()),
     ]
 )
 
 
-def _fold_solver(lambdas: np.ndarray, tol: float):
+def _fold_solver(features: int, lambdas: np.ndarray, tol: float):
     def solve(pdf: pd.DataFrame) -> pd.DataFrame:
-        target = int(pdf["target"].iloc[0])
-        total = moments_from_pairs(pdf[pdf["part"] == "total"])
-        test = moments_from_pairs(pdf[pdf["part"] == "test"], keys=total.names)
-        train = total.minus(test)
+        i, j = pdf["i"].to_numpy(), pdf["j"].to_numpy()
+        train, test = (moments_of(i, j, pdf[part].to_numpy(), np.arange(features)) for part in ("outside", "inside"))
         if test.sw <= 0 or train.sw <= 0:
             return pd.DataFrame(columns=[f.name for f in _FOLD_SCHEMA.fields])
-        path = ridge_path(train, lambdas, tol=tol)
-        err = held_out_error(test, path)
-        return pd.DataFrame(
-            {
-                "fold": target,
-                "lambda": lambdas,
-                "error": err,
-                "weight": test.sw,
-                "rows": test.rows,
-            }
-        )
+        error = held_out_error(test, ridge_path(train, lambdas, tol=tol))
+        return pd.DataFrame({"fold": int(pdf["fold"].iloc[0]), "lambda": lambdas, "error": error, "weight": test.sw})
 
     return solve
 
@@ -250,24 +238,23 @@ def penalty_search(
     tagged = generic_rows.withColumn(
         "fold", F.pmod(F.xxhash64(*[F.col(c) for c in key_columns]), F.lit(folds)).cast("int")
     )
-    fold_pairs = reuse(moment_pairs(tagged, by=["fold"]))
-    total_pairs = fold_pairs.groupBy(*PAIR_COLUMNS).agg(F.sum("s").alias("s"), F.sum("n").alias("n"))
+    names = feature_dictionary(generic_rows)
+    in_fold = [F.sum(F.when(F.col("fold") == fold, F.col("s")).otherwise(0.0)) for fold in range(folds)]
+    sums = reuse(moment_sums(tagged, names, by=["fold"]).groupBy("i", "j").agg(F.array(*in_fold).alias("sums")))
+
+    def added(values):
+        return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
+
     if lambdas is None:
         # The grid needs only scalars, linear terms and the Gram diagonal.
-        small = total_pairs.where(
-            (F.col("ka") != 1) | (F.col("kb") != 1) | (F.col("ia") == F.col("ib"))
-        ).toPandas()
-        lambdas = lambda_grid(moments_from_pairs(small), count)
+        small = sums.where("i < 0 OR i = j").select("i", "j", added(F.col("sums")).alias("s")).toPandas()
+        lambdas = lambda_grid(moments_of(*(small[c].to_numpy() for c in "ijs"), names["feature"].to_numpy()), count)
     lambdas = np.sort(np.asarray(lambdas, dtype=np.float64))[::-1]
 
-    targets = F.explode(F.sequence(F.lit(0), F.lit(folds - 1)))
-    everything = total_pairs.select(targets.alias("target"), F.lit("total").alias("part"), *PAIR_COLUMNS, "s", "n")
-    held_out = fold_pairs.select(F.col("fold").alias("target"), F.lit("test").alias("part"), *PAIR_COLUMNS, "s", "n")
-    per_fold = (
-        everything.unionByName(held_out)
-        .groupBy("target")
-        .applyInPandas(_fold_solver(lambdas, tol), _FOLD_SCHEMA)
-    )
+    # Added up from the other folds, not subtracted from the total, so no rounding is left where they hold nothing.
+    others = F.transform("sums", lambda value, at: F.when(at == F.col("fold"), 0.0).otherwise(value))
+    sides = sums.select("i", "j", "sums", F.posexplode("sums").alias("fold", "inside")).select("fold", "i", "j", "inside", added(others).alias("outside"))
+    per_fold = sides.groupBy("fold").applyInPandas(_fold_solver(len(names), lambdas, tol), _FOLD_SCHEMA)
     curve = (
         per_fold.groupBy("lambda")
         .agg(
@@ -278,8 +265,8 @@ def penalty_search(
         )
         .toPandas()
     )
-    if isinstance(fold_pairs, DataFrame) and fold_pairs.is_cached:
-        fold_pairs.unpersist()
+    if sums.is_cached:
+        sums.unpersist()
     curve["cv_error"] = curve["swe"] / curve["sw"]
     spread = (curve["swe2"] - curve["swe"] ** 2 / curve["sw"]) / curve["sw"]
     curve["cv_se"] = np.sqrt(np.maximum(spread, 0.0) / np.maximum(curve["folds"] - 1, 1))

@@ -60,6 +60,18 @@ def read_league_seasons(spark: SparkSession, paths: dict, fmt: str = "parquet",
     return {t: union_seasons(read_table(spark, p, t, fmt, **options) for p in files) for t, files in paths.items()}
 
 
+def read_league_folder(spark: SparkSession, folder: str, tables: Iterable[str] = TABLES, fmt: str = "csv", **options) -> dict:
+    """The league tables of all seasons, stored as ``<folder>/<season>/<table>.<fmt>``.
+
+    CSV files may order their columns differently from season to season."""
+    paths = {t: [f"{folder}/*/{t}.{fmt}"] for t in tables}
+    if fmt == "csv":
+        # Lists the files only: their content is a column that is not read.
+        found = {t: spark.read.format("binaryFile").load(glob).select("path").collect() for t, (glob,) in paths.items()}
+        paths = {t: sorted(row["path"] for row in rows) for t, rows in found.items()}
+    return read_league_seasons(spark, paths, fmt, **options)
+
+
 def write_report(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> DataFrame:
     """Write a result table to a new path and return it read back.
 

@@ -125,14 +125,55 @@ def test_cross_validation_matches_fold_refits(spark, rows):
     assert bool(curve.loc[best, "chosen"]) and int(curve["chosen"].sum()) == 1
 
 
-def test_two_sided_sums_sides(spark):
+@pytest.fixture(scope="module")
+def two_sided(spark):
+    """Two-sided model rows, and the same as a dense design."""
     t = read_league(spark, data_dir("sf0.001"), ["actions", "games"])
     obs = side_observations(context_stints(enrich(t["actions"], t["games"])))
-    rows = two_sided_model_rows(obs).where(F.col("weight").isNotNull())
-    out = R.two_sided_rapm_ratings(spark, rows, 243.7).toPandas()
+    rows = two_sided_model_rows(obs).where(F.col("weight").isNotNull()).cache()
+    keys = ["game_type", "game_phase", *SLOTS, "team"]
+    pdf = rows.withColumn("fold", F.pmod(F.xxhash64(*keys), F.lit(3))).toPandas()
+    names = sorted({(f["side"], f["player_id"]) for row in pdf["features"] for f in row})
+    place = {name: at for at, name in enumerate(names)}
+    X = np.zeros((len(pdf), len(names)))
+    for at, row in enumerate(pdf["features"]):
+        for f in row:
+            X[at, place[f["side"], f["player_id"]]] = f["value"]
+    return rows, names, X, pdf["label"].to_numpy(float), pdf["weight"].to_numpy(float), pdf["fold"].to_numpy()
+
+
+def test_two_sided_ratings_match_closed_form(spark, two_sided):
+    rows, names, X, y, w, _ = two_sided
+    b, _ = closed_form_ridge(X, y, w, 243.7)
+    out = R.two_sided_rapm_ratings(spark, rows, 243.7).toPandas().set_index("player_id")
+    column = {"offense": "ORAPM", "defense": "DRAPM"}
+    assert out.index.is_unique and {player for _, player in names} == set(out.index)
+    got = np.array([out.loc[player, column[side]] for side, player in names])
+    assert np.abs(got - b).max() < 1e-6 * max(1.0, np.abs(b).max())
     both = out.dropna(subset=["ORAPM", "DRAPM"])
     assert np.allclose(both["RAPM"], both["ORAPM"] + both["DRAPM"])
-    assert out["player_id"].is_unique
+
+
+def test_two_sided_search_matches_fold_refits(spark, two_sided):
+    rows, _, X, y, w, fold = two_sided
+    curve = R.two_sided_penalty_search(spark, rows, folds=3, lambdas=[50.0, 500.0]).toPandas().set_index("lambda")
+    for lam in curve.index:
+        total = 0.0
+        for held in range(3):
+            out, inside = fold != held, fold == held
+            b, a = closed_form_ridge(X[out], y[out], w[out], lam)
+            total += (w[inside] * (y[inside] - a - X[inside] @ b) ** 2).sum()
+        assert abs(curve.loc[lam, "cv_error"] - total / w.sum()) < 1e-6 * total / w.sum()
+
+
+def test_penalty_path_matches_closed_form(spark, rows):
+    players, X, y, w, _ = dense(rows)
+    path = R.rapm_penalty_path(spark, rows, count=3).toPandas()
+    assert path["lambda"].nunique() == 3
+    for lam, part in path.groupby("lambda"):
+        b, _ = closed_form_ridge(X, y, w, lam)
+        got = part.set_index("player_id")["RAPM"].reindex(players).to_numpy()
+        assert np.abs(got - b).max() < 1e-5 * max(1.0, np.abs(b).max())
 
 
 def test_multishift_cg_matches_direct_solves():

@@ -5,7 +5,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from stintwise.sources.league import ingest_league_files, read_table, union_seasons, write_report
+from stintwise.sources.league import ingest_league_files, read_league_folder, read_table, union_seasons, write_report
 from tests.league_builder import GameLog, frames
 
 
@@ -22,6 +22,21 @@ def test_csv_columns_by_name_and_leading_zeros(spark):
     assert got == [(2017, "AAA", "007", "Ann"), (2018, "BBB", "0042", "Bo")]
 
 
+def test_season_folders_with_missing_values_and_reordered_columns(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    files = {
+        "2017": "season_id,team_id,player_id,name,surname,picture_url\n2017,AAA,007,Ann,Zed,NA\n",
+        "2018": "player_id,surname,name,team_id,season_id,picture_url\n0042,Yu,NA,BBB,NA,x.png\n",
+    }
+    for season, content in files.items():
+        os.makedirs(os.path.join(folder, season))
+        with open(os.path.join(folder, season, "rosters.csv"), "w") as f:
+            f.write(content)
+    rosters = read_league_folder(spark, folder, ["rosters"])["rosters"]
+    got = {(r["season_id"], r["team_id"], r["player_id"], r["name"], r["picture_url"]) for r in rosters.collect()}
+    assert got == {(2017, "AAA", "007", "Ann", None), (None, "BBB", "0042", None, "x.png")}
+
+
 def test_ingest_quarantines_invalid_actions(spark):
     g = GameLog()
     for i in range(3):
