@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stintwise.llm.common_keys import join_counted
 from stintwise.llm.text_arrays import BETWEEN_SPACES, LOWER, run_hashes, text_slices, word_edges, word_hashes
 
 _STOPS = np.zeros(256, bool)
@@ -89,8 +90,8 @@ def remove_repeated_passages(docs: DataFrame, sentences: int = 2, words: int = 3
     """
     docs = docs.withColumn("row_id", F.xxhash64("doc_id", "text"))
     runs = _hashed_runs(docs.withColumn("doc_id", F.col("doc_id").cast("long")).where("doc_id IS NOT NULL"), sentences, words)
-    holders = runs.groupBy("run").agg(F.min("doc_id").alias("holder"), F.max("doc_id").alias("other")).where("holder < other")
-    marked = runs.join(holders.select("run", "holder"), "run", "left").where("again OR doc_id > holder")
+    holders = runs.groupBy("run").agg(F.min("doc_id").alias("holder"), F.max("doc_id").alias("other"), F.count(F.lit(1)).alias("times"))
+    marked = join_counted(runs, holders.where("holder < other"), "run", "holder").where("again OR doc_id > holder")
     cuts = marked.groupBy("row_id").agg(F.collect_set(F.struct("first", "last")).alias("cuts"))
     cuts = cuts.select("row_id", F.col("cuts.first").alias("cut_from"), F.col("cuts.last").alias("cut_to"))
 

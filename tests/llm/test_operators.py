@@ -12,6 +12,7 @@ import tiktoken
 from pyspark.sql import functions as F
 
 from stintwise.llm import byte_bpe, order_minhash
+from stintwise.llm.common_keys import join_counted
 from stintwise.llm.contamination import find_contamination
 from stintwise.llm.licenses import known_licenses, scan_licenses
 from stintwise.llm.near_duplicates import near_duplicates
@@ -161,3 +162,13 @@ def test_empty_tables_give_empty_results(spark):
     benchmark = docs.select(F.col("doc_id").alias("item_id"), "text")
     results = [quality_scores(docs, labels), near_duplicates(docs), find_contamination(docs, benchmark), remove_repeated_lines(docs), remove_repeated_passages(docs), order_minhash.compare_with_next(docs)]
     assert Counter(result.count() for result in results) == {0: len(results)}
+
+
+def test_join_with_common_and_missing_keys(spark):
+    keys = [1] * 5000 + list(range(2, 3000)) + [None] * 50
+    rows = spark.createDataFrame(list(enumerate(keys)), "id long, key long")
+    counts = Counter(key for key in keys if key is not None and key % 3)
+    table = spark.createDataFrame([(key, key * 10, times) for key, times in counts.items()], "key long, value long, times long")
+    got = {row.id: (row.key, row.value) for row in join_counted(rows, table, "key", "value").collect()}
+    assert got == {at: (key, key * 10 if key in counts else None) for at, key in enumerate(keys)}
+    assert join_counted(rows, table.limit(0), "key", "value").where("value IS NULL").count() == len(keys)
