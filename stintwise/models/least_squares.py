@@ -84,3 +84,27 @@ def weighted_least_squares(m: Moments, anchor: str) -> LeastSquaresFit:
         pv[ok] = student_t_two_sided_p(t[ok], float(df))
     t[~ok] = np.nan
     return LeastSquaresFit(names, estimate, se, t, pv, float(full_est[0]), df)
+
+
+def smallest_least_squares(m: Moments) -> tuple[np.ndarray, float]:
+    """Ratings and intercept of the least-squares fit with the smallest sum of squared ratings.
+
+    One solution comes from the columns that do not depend on earlier ones; each
+    dependent column gives a direction along which the fit stays equally good, and
+    the ratings' share of these directions is taken out."""
+    p = m.size
+    gram = np.empty((p + 1, p + 1))
+    gram[0, 0] = m.sw
+    gram[0, 1:] = gram[1:, 0] = m.sx
+    gram[1:, 1:] = m.gram.dense()
+    factor, keep = semidefinite_cholesky(gram, tol=ALIAS_TOLERANCE)
+    kept, rest = np.flatnonzero(keep), np.flatnonzero(~keep)
+    inverse = lower_triangular_inverse(factor[np.ix_(kept, kept)])
+    solution = np.zeros(p + 1)
+    solution[kept] = inverse.T @ (inverse @ np.concatenate([[m.sy], m.sxy])[kept])
+    if len(rest):
+        free = np.zeros((p + 1, len(rest)))
+        free[rest, np.arange(len(rest))] = 1.0
+        free[kept] = -inverse.T @ (inverse @ gram[np.ix_(kept, rest)])
+        solution -= free @ np.linalg.lstsq(free[1:], solution[1:], rcond=None)[0]
+    return solution[1:], float(solution[0])

@@ -16,7 +16,7 @@ places in that list: two 32-bit numbers and the sum, 16 bytes in all.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -123,6 +123,24 @@ class Moments:
         return len(self.names)
 
 
+def without_effects(m: Moments, ratings: np.ndarray) -> Moments:
+    """The moments after each row's label has lost the sum of value * rating over its features."""
+    known = m.gram.matvec(ratings)
+    syy = m.syy - 2 * ratings @ m.sxy + ratings @ known
+    return replace(m, sy=m.sy - float(m.sx @ ratings), syy=float(syy), sxy=m.sxy - known)
+
+
+def merged_features(m: Moments, group: np.ndarray, names: np.ndarray) -> Moments:
+    """The moments after each group of features has become one whose value is their sum.
+
+    `group` gives every feature's place in `names`."""
+    size = len(names)
+    both = np.bincount(group[m.gram.rows] * size + group[m.gram.cols], m.gram.values, size * size).reshape(size, size)
+    i, j = np.triu_indices(size)
+    sx, sxy = (np.bincount(group, values, size) for values in (m.sx, m.sxy))
+    return replace(m, names=names, sx=sx, sxy=sxy, gram=SymmetricSparse(i, j, both[i, j], size))
+
+
 def moments_of(i: np.ndarray, j: np.ndarray, s: np.ndarray, names: np.ndarray, rows: int = 0) -> Moments:
     """Moments from the columns of one group's summed pairs."""
 

@@ -31,19 +31,22 @@ def _with_sides(df: DataFrame) -> DataFrame:
     return df.withColumn("_home", home_players()).withColumn("_away", away_players())
 
 
-def net_model_split(stints: DataFrame, min_possessions: float = 2.0):
+def net_model_split(stints: DataFrame, min_possessions: float = 2.0, by: list[str] | None = None):
     """(rows, conflicts): the net model's sparse rows, and the qualified stints
-    left out because one player is listed on both sides."""
+    left out because one player is listed on both sides.  Columns in `by` are kept."""
+    by = by or []
     q = _with_sides(qualified_net_stints(stints, min_possessions))
     both = F.arrays_overlap(F.col("_home"), F.col("_away"))
     players = F.array_sort(F.concat(_signed(F.col("_home"), 1.0), _signed(F.col("_away"), -1.0)))
     rows = q.where(~both).select(
+        *by,
         *SLOTS,
         players.alias("players"),
         F.col("net_rating").alias("label"),
         F.col("possessions").cast("double").alias("weight"),
     )
     conflicts = q.where(both).select(
+        *by,
         *SLOTS,
         F.array_intersect(F.col("_home"), F.col("_away")).alias("both_sides"),
         "possessions",
@@ -52,9 +55,17 @@ def net_model_split(stints: DataFrame, min_possessions: float = 2.0):
     return rows, conflicts
 
 
-def net_model_rows(stints: DataFrame, min_possessions: float = 2.0) -> DataFrame:
+def net_model_rows(stints: DataFrame, min_possessions: float = 2.0, by: list[str] | None = None) -> DataFrame:
     """Signed players, label and weight per qualified stint."""
-    return net_model_split(stints, min_possessions)[0]
+    return net_model_split(stints, min_possessions, by)[0]
+
+
+def add_player_effects(rows: DataFrame, ratings: DataFrame, names: list[str]) -> DataFrame:
+    """The slots, label and weight of net model rows, with the signed sum of each
+    rating column over the row's players; players without a rating add 0."""
+    effects = [F.coalesce(F.sum(F.col("value") * F.col(name)), F.lit(0.0)).alias(name) for name in names]
+    players = rows.select(*SLOTS, "label", "weight", F.inline_outer("players"))
+    return players.join(ratings, "player_id", "left").groupBy(*SLOTS, "label", "weight").agg(*effects)
 
 
 def two_sided_model_rows(observations: DataFrame) -> DataFrame:

@@ -78,9 +78,10 @@ def _strict_from_facts(facts: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def net_stints_from_facts(facts: DataFrame) -> DataFrame:
-    """Net stints rolled up from lineup facts of any finer grain."""
-    return _net_columns(_strict_from_facts(roll_up(facts, []), SLOTS)).select(*NET_STINT_COLUMNS)
+def net_stints_from_facts(facts: DataFrame, by: list[str] | None = None) -> DataFrame:
+    """Net stints rolled up from lineup facts of any finer grain, apart for each value of `by`."""
+    by = by or []
+    return _net_columns(_strict_from_facts(roll_up(facts, by), by + SLOTS)).select(*by, *NET_STINT_COLUMNS)
 
 
 def context_stints_from_facts(facts: DataFrame) -> DataFrame:

@@ -25,6 +25,8 @@ from stintwise.operators import quality as Q
 from stintwise.operators import rosters as RO
 from stintwise.operators import stints as S
 from stintwise.operators import teams as T
+from stintwise.plans import playing_styles as ST
+from stintwise.plans import reliability as REL
 from stintwise.plans import reports as REP
 from stintwise.sources.league import TABLES, ingest_league_files, read_league, write_report
 from stintwise.sources.schemas import ACTION_KEY
@@ -376,3 +378,33 @@ def metric_pair_counts(spark, path):
 
 def lineup_fit(spark, path):
     return REP.lineup_fit(_run(spark, path))
+
+
+# --- how far ratings can be trusted, and playing styles -----------------------------------
+
+
+def rating_forecast_check(spark, path):
+    return REL.rating_forecast_check(_run(spark, path))
+
+
+def rapm_uncertainty(spark, path):
+    return REL.rapm_uncertainty(_run(spark, path), _tables(spark, path, ("games",))["games"])
+
+
+def _events(spark, path) -> DataFrame:
+    t = _tables(spark, path, ("actions", "games"))
+    return ST.player_events(t["actions"], t["games"])
+
+
+def prior_informed_rapm(spark, path):
+    """RAPM with a prior from recorded events; what each event is worth goes to a report table."""
+    ratings, worth = ST.prior_informed_rapm(_run(spark, path), _events(spark, path))
+    write_report(worth, output_dir(spark, "event_worth"))
+    return ratings
+
+
+def role_rapm_ratings(spark, path):
+    """Every player's role and its rating; the roles' mean shares go to a report table."""
+    ratings, roles = ST.role_rapm_ratings(_run(spark, path), _events(spark, path))
+    write_report(roles, output_dir(spark, "roles"))
+    return ratings

@@ -22,7 +22,7 @@ from stintwise.functions.ranking import with_positions
 from stintwise.models import ratings as R
 from stintwise.models.moments import collect_moments, net_features
 from stintwise.operators.actions import enrich, with_clock_drop
-from stintwise.operators.design import net_model_rows, two_sided_model_rows
+from stintwise.operators.design import add_player_effects, net_model_rows, two_sided_model_rows
 from stintwise.operators.lineups import GAME_DIMENSIONS, lineup_facts, roll_up
 from stintwise.operators.players import impact_from_facts, profile_from_facts
 from stintwise.operators.rosters import latest_rosters
@@ -305,16 +305,8 @@ def metric_pair_counts(
 def lineup_fit(run: LeagueRun, lam: float = R.DEFAULT_PENALTY) -> DataFrame:
     """Net rating of every five-player unit against what its players' and its
     opponents' ratings lead one to expect; both sides of a stint count."""
-    coefs = R.ridge_coefficients(run.net_moments(), lam)
-    ratings = run.rapm(lam)
-    rows = run.net_rows()
-    effect = F.coalesce(F.sum(F.col("value") * F.col("RAPM")), F.lit(0.0))
-    known = (
-        rows.select(*SLOTS, "label", "weight", F.inline("players"))
-        .join(ratings, "player_id", "left")
-        .groupBy(*SLOTS, "label", "weight")
-        .agg((F.lit(coefs.attrs["intercept"]) + effect).alias("expected"))
-    )
+    intercept = R.ridge_coefficients(run.net_moments(), lam).attrs["intercept"]
+    known = add_player_effects(run.net_rows(), run.rapm(lam), ["RAPM"]).withColumn("expected", F.col("RAPM") + F.lit(intercept))
     sides = [
         F.struct(sorted_unit(slots).alias("unit"), (sign * F.col("label")).alias("label"), (sign * F.col("expected")).alias("expected"), "weight")
         for slots, sign in ((SLOTS[:5], F.lit(1.0)), (SLOTS[5:], F.lit(-1.0)))
