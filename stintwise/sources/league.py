@@ -18,8 +18,8 @@ from stintwise.sources.schemas import ACTION_KEY, GAME_KEY, SCHEMAS
 TABLES = ["actions", "games", "boxscores", "rosters", "teams"]
 
 
-def read_table(spark: SparkSession, path: str, table: str, fmt: str = "parquet", **options) -> DataFrame:
-    """One table from one path with its declared schema.
+def read_table(spark: SparkSession, path: str | list[str], table: str, fmt: str = "parquet", **options) -> DataFrame:
+    """One table from one path, or from files that are alike, with its declared schema.
 
     Parquet and ORC columns are matched by name through the schema.  CSV is
     read as text with its header, then each declared column is picked by name
@@ -60,16 +60,70 @@ def read_league_seasons(spark: SparkSession, paths: dict, fmt: str = "parquet",
     return {t: union_seasons(read_table(spark, p, t, fmt, **options) for p in files) for t, files in paths.items()}
 
 
-def read_league_folder(spark: SparkSession, folder: str, tables: Iterable[str] = TABLES, fmt: str = "csv", **options) -> dict:
+#: How season files write text: quotes are doubled, and text may span lines and keep outer spaces.
+CSV_TEXT = {"multiLine": True, "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
+def season_files(spark: SparkSession, folder: str, fmt: str = "csv") -> dict[str, dict[str, list[str]]]:
+    """Table -> season -> files of ``<folder>/<season>/<table>.<fmt>``, which may be a file or a folder of parts."""
+    parts = [F.regexp_extract("path", rf"([^/]+)/([^/]+)\.{fmt}(/[^/]*)?$", group) for group in (1, 2)]
+    # Lists the files only: their content is a column that is not read.
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    found: dict[str, dict[str, list[str]]] = {}
+    for season, table, path in files.select(*parts, "path").orderBy("path").collect():
+        found.setdefault(table, {}).setdefault(season, []).append(path)
+    return found
+
+
+def read_league_folder(
+    spark: SparkSession, folder: str, tables: Iterable[str] = TABLES, fmt: str = "csv", season_column: str | None = None, **options
+) -> dict:
     """The league tables of all seasons, stored as ``<folder>/<season>/<table>.<fmt>``.
 
-    CSV files may order their columns differently from season to season."""
-    paths = {t: [f"{folder}/*/{t}.{fmt}"] for t in tables}
-    if fmt == "csv":
-        # Lists the files only: their content is a column that is not read.
-        found = {t: spark.read.format("binaryFile").load(glob).select("path").collect() for t, (glob,) in paths.items()}
-        paths = {t: sorted(row["path"] for row in rows) for t, rows in found.items()}
-    return read_league_seasons(spark, paths, fmt, **options)
+    Files may order their columns differently from season to season.  With
+    `season_column`, a column of that name tells each row's season folder.  A table
+    without files in any season is left out."""
+    out = {}
+    found = season_files(spark, folder, fmt)
+    for table in tables:
+        frames = []
+        for season, files in found.get(table, {}).items():
+            frame = read_table(spark, files, table, fmt, **{**(CSV_TEXT if fmt == "csv" else {}), **options})
+            frames.append(frame.withColumn(season_column, F.lit(season)) if season_column else frame)
+        if frames:
+            out[table] = union_seasons(frames)
+    return out
+
+
+def column_counts(tables: dict[str, DataFrame], by: str) -> DataFrame:
+    """Rows, NULLs and different values of every column, per table and value of `by`.
+
+    Equal values are counted together first, so a frequent one never fills a task."""
+    counts = []
+    for name, df in tables.items():
+        columns = [f for f in df.schema.fields if f.name != by]
+        # Adding 0 makes -0.0 and 0.0 one value.
+        texts = [(F.col(f.name) + F.lit(0.0) if f.dataType.typeName() == "double" else F.col(f.name)).cast("string") for f in columns]
+        cells = F.array(*[F.struct(F.lit(f.name).alias("column_name"), text.alias("value")) for f, text in zip(columns, texts, strict=True)])
+        values = df.select(by, F.inline(cells)).groupBy(by, "column_name", "value").agg(F.count(F.lit(1)).alias("rows"))
+        counts.append(
+            values.groupBy(by, F.lit(name).alias("table_name"), "column_name").agg(
+                F.sum("rows").alias("row_count"),
+                F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("rows"))), F.lit(0)).alias("null_count"),
+                F.count("value").alias("distinct_count"),
+            )
+        )
+    return union_seasons(counts)
+
+
+def load_season_folder(spark: SparkSession, folder: str, target: str) -> DataFrame:
+    """Load a folder of season files by its path, write each table under `target` and
+    report what arrived: rows, NULLs and different values per season, table and column."""
+    loaded = read_league_folder(spark, folder, season_column="season_folder")
+    written = {name: write_report(df, os.path.join(target, name), partition_by=["season_folder"]) for name, df in loaded.items()}
+    return column_counts(written, "season_folder").select(
+        F.col("season_folder").cast("int").alias("season_id"), "table_name", "column_name", "row_count", "null_count", "distinct_count"
+    )
 
 
 def write_report(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> DataFrame:

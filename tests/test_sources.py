@@ -5,7 +5,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from stintwise.sources.league import ingest_league_files, read_league_folder, read_table, union_seasons, write_report
+from stintwise.sources.league import ingest_league_files, load_season_folder, read_league_folder, read_table, union_seasons, write_report
 from tests.league_builder import GameLog, frames
 
 
@@ -37,6 +37,32 @@ def test_season_folders_with_missing_values_and_reordered_columns(spark):
     assert got == {(2017, "AAA", "007", "Ann", None), (None, "BBB", "0042", None, "x.png")}
 
 
+def test_season_folder_keeps_text_and_counts_columns(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # Names made up to be hard to read back: quotes, a line break, outer spaces, a backslash, empty text.
+    files = {
+        ("2017", "teams"): 'team_id,name,city,country\n007,"He said ""go""",\" two\nlines \",NA\n008,  Žalgiris ,"",LT\n',
+        ("2018", "teams"): 'country,name,team_id,city\nLT,back\\slash,007,"a, b"\nLT,back\\slash,007,"a, b"\n',
+        ("2018", "games"): "tipoff,season_id,edition_id,game_id,home_team_id,away_team_id,type\n2018-03-25 02:30:00,2018,E,01,007,008,NA\n",
+    }
+    for (season, table), content in files.items():
+        os.makedirs(os.path.join(folder, season), exist_ok=True)
+        with open(os.path.join(folder, season, f"{table}.csv"), "w", encoding="utf-8", newline="") as f:
+            f.write(content.replace('\\"', '"'))
+    tables = read_league_folder(spark, folder)
+    assert set(tables) == {"teams", "games"}
+    teams = sorted(tuple(r) for r in tables["teams"].where("name <> 'back\\\\slash'").collect())
+    assert teams == [("007", 'He said "go"', " two\nlines ", None), ("008", "  Žalgiris ", "", "LT")]
+    assert tables["teams"].where(F.col("name") == "back\\slash").count() == 2
+    assert str(tables["games"].first()["tipoff"]) == "2018-03-25 02:30:00"
+    report = load_season_folder(spark, folder, os.path.join(folder, "loaded")).collect()
+    got = {(r["season_id"], r["table_name"], r["column_name"]): (r["row_count"], r["null_count"], r["distinct_count"]) for r in report}
+    assert len(got) == len(report) == 4 + 4 + 7
+    assert got[2017, "teams", "country"] == (2, 1, 1)
+    assert got[2018, "teams", "team_id"] == (2, 0, 1)
+    assert got[2018, "games", "type"] == (1, 1, 0)
+
+
 def test_ingest_quarantines_invalid_actions(spark):
     g = GameLog()
     for i in range(3):
