@@ -1,24 +1,32 @@
 -- Byte-pair encoding of many words at once.  Reads pieces (word, pos, id: a word's
 -- bytes as token ids in order) and merges (l, r, merged: the pairs that may join, of
--- which the smallest merged id goes first).  Each round joins the leftmost of a word's
--- first-ranked pairs, kept as one number: merged id, place and next place, a byte each
--- for the places.  A word is done when none of its pairs is in merges.
-WITH RECURSIVE tokens(word, pos, id, round) AS (
-    SELECT word, pos, id, 0 FROM pieces
+-- which the smallest merged id goes first).  Each round lays a word's neighbouring
+-- tokens out as rows (place, id, next_id), finds the leftmost of its first-ranked pairs,
+-- kept as one number (merged id, and a byte for the place), and puts the merged token in
+-- the pair's place.  A word is done when none of its pairs is in merges.
+WITH RECURSIVE tokens(word, ids, round) AS (
+    SELECT word, list(id ORDER BY pos), 0 FROM pieces GROUP BY word
     UNION ALL
-    SELECT t.word, t.pos, CASE WHEN t.pos = (best.pair >> 8) & 255 THEN best.pair >> 16 ELSE t.id END, t.round + 1
-    FROM tokens t
+    SELECT
+        word,
+        list_concat(
+            list_append(list_slice(ids, 1, (pair & 255) - 1), (pair >> 8)::INTEGER),
+            list_slice(ids, (pair & 255) + 2, len(ids))
+        ),
+        round + 1
+    FROM tokens
     JOIN (
-        SELECT word, min((merged::BIGINT << 16) | (pos << 8) | next_pos) AS pair
+        SELECT word, min((merged::BIGINT << 8) | place) AS pair
         FROM (
-            SELECT word, pos, id, lead(id) OVER w AS next_id, lead(pos) OVER w AS next_pos
-            FROM tokens WINDOW w AS (PARTITION BY word ORDER BY pos)
+            SELECT
+                word,
+                unnest(range(1, len(ids))) AS place,
+                unnest(list_slice(ids, 1, len(ids) - 1)) AS id,
+                unnest(list_slice(ids, 2, len(ids))) AS next_id
+            FROM tokens WHERE len(ids) > 1
         )
         JOIN merges ON id = l AND next_id = r
         GROUP BY word
-    ) best ON t.word = best.word AND t.pos <> best.pair & 255
+    ) USING (word)
 )
-SELECT word, list(id ORDER BY pos) AS ids
-FROM tokens JOIN (SELECT word, max(round) AS round FROM tokens GROUP BY word) USING (word, round)
-GROUP BY word
-ORDER BY word
+SELECT word, arg_max(ids, round) AS ids FROM tokens GROUP BY word ORDER BY word

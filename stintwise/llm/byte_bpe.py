@@ -96,10 +96,13 @@ class Codec:
                 spaced.update(part[1:])
             parts.append(part)
         self.returned |= spaced & self.after_space.keys()
-        new = {x: self.pattern.findall(" " + x) for x in spaced.difference(self.after_space)}
-        self._learn(whole.union(*new.values()).difference(self.words))
+        new = spaced.difference(self.after_space)
+        letters = {x for x in new if x.isascii() and x.isalpha()}  # each makes one word with its space
+        mixed = {x: self.pattern.findall(" " + x) for x in new - letters}
+        self._learn(whole.union(map(" ".__add__, letters), *mixed.values()).difference(self.words))
         words = self.words.__getitem__
-        self.after_space.update((x, b"".join(map(words, found))) for x, found in new.items())
+        self.after_space.update(zip(letters, map(words, map(" ".__add__, letters)), strict=True))
+        self.after_space.update((x, b"".join(map(words, found))) for x, found in mixed.items())
         after = self.after_space.__getitem__
         return [
             b"".join(map(words, rest))
@@ -109,24 +112,28 @@ class Codec:
         ]
 
     def _learn(self, words: Iterable[str]) -> None:
-        coded = [(word, word.encode()) for word in words]
-        short = [(word, code) for word, code in coded if len(code) <= self.long_word]
-        self.words.update((word, self._queue_merge(code)) for word, code in coded if len(code) > self.long_word)
+        short = []
+        for word in words:
+            if len(word) > self.long_word // 4 and len(code := word.encode()) > self.long_word:
+                self.words[word] = self._queue_merge(code)
+            else:
+                short.append(word)
         for at in range(0, len(short), self.block):
             block = short[at : at + self.block]
-            sizes = np.array([len(code) for _, code in block])
+            codes = [word.encode() for word in block]
+            sizes = np.fromiter(map(len, codes), np.int64, len(codes))
             ends = np.cumsum(sizes)
             pieces = pa.table({
                 "word": np.repeat(np.arange(len(block), dtype=np.int32), sizes),
                 "pos": (np.arange(ends[-1]) - np.repeat(ends - sizes, sizes)).astype(np.int32),
-                "id": self.bytes[np.frombuffer(b"".join(code for _, code in block), np.uint8)],
+                "id": self.bytes[np.frombuffer(b"".join(codes), np.uint8)],
             })
             self.db.register("pieces", pieces)
             ids = self.db.sql(_MERGES_SQL).to_arrow_table()["ids"].combine_chunks()
             self.db.unregister("pieces")
             packed = ids.flatten().to_numpy().astype("<u4").tobytes()
             cuts = np.concatenate([[0], np.cumsum(ids.value_lengths().to_numpy())]) * 4
-            self.words.update((word, packed[a:b]) for (word, _), a, b in zip(block, cuts[:-1].tolist(), cuts[1:].tolist(), strict=True))
+            self.words.update(zip(block, map(packed.__getitem__, map(slice, cuts[:-1].tolist(), cuts[1:].tolist())), strict=True))
 
     def _queue_merge(self, code: bytes) -> bytes:
         """The same merges for one long word, with its pairs in a priority queue."""
