@@ -9,7 +9,9 @@ chance, estimates similarity, and what passes is compared on the full sets.
 Work follows the number of documents, not of pairs.  Equal sets are one node.  Under a
 key with few nodes all pairs are candidates; under one with many, each node is only
 paired with the key's hub, the node that shares most keys with others, and all meet
-again under longer keys.
+again under longer keys.  Where components still meet under such a crowded key, as texts
+built on one template do, their nodes are compared by their rarest shingles: two similar
+sets have one of those in common.
 """
 
 from __future__ import annotations
@@ -28,6 +30,7 @@ from stintwise.llm.text_arrays import BETWEEN_SPACES, LOWER, grams, mix, text_sl
 
 BUCKET_BITS, MANTISSA_BITS = 7, 10
 BUCKETS = 1 << BUCKET_BITS
+SLOT_BITS = 20  # of a shingle's hash, by which its frequency is counted
 _CHANCE = 2.0**-MANTISSA_BITS / 3  # registers of unlike sets that agree anyhow
 #: For each empty bucket, the order in which it looks for a filled one to borrow from.
 _LENDERS = np.argsort(mix(np.arange(BUCKETS * BUCKETS, dtype=np.uint64)).reshape(BUCKETS, BUCKETS), axis=1)
@@ -106,14 +109,15 @@ def _keys(width: int) -> Callable[[str], Column]:
     return keys
 
 
-def _candidates(nodes: DataFrame, few: int) -> DataFrame:
-    """Pairs (a, b) of nodes that share a key, a < b."""
-    pairs = []
+def _candidates(nodes: DataFrame, few: int) -> tuple[DataFrame, DataFrame]:
+    """Pairs (a, b) of nodes that share a key, a < b, and set_id and key where a short key has too many nodes for all pairs."""
+    pairs, crowds = [], []
     for width in (4, 8, 16):
         keyed = nodes.select("set_id", F.explode(_keys(width)("registers")).alias("key"))
         sizes = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
         shared = stored(keyed.join(sizes, "key"))
         crowded = shared.where(F.col("size") > few)
+        crowds.append(crowded.select("set_id", "key"))
         weight = shared.groupBy("set_id").agg(F.sum("size").alias("weight"))
         hubs = crowded.join(weight, "set_id").groupBy("key").agg(F.max(F.struct("weight", "set_id")).alias("hub"))
         pairs.append(crowded.join(hubs, "key").select(F.col("set_id").alias("one"), F.col("hub.set_id").alias("other")))
@@ -122,7 +126,98 @@ def _candidates(nodes: DataFrame, few: int) -> DataFrame:
         pairs.append(quiet.join(others, "key").where("set_id < other").select(F.col("set_id").alias("one"), "other"))
         nodes = nodes.join(crowded.select("set_id").distinct(), "set_id", "left_semi")
     found = reduce(DataFrame.union, pairs).where("one <> other")
-    return found.select(F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b")).distinct()
+    return found.select(F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b")).distinct(), crowds[0]
+
+
+def _slot_counts(texts: DataFrame, size: int) -> np.ndarray:
+    """How many shingles of all texts begin with each value of SLOT_BITS bits."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 << SLOT_BITS, np.int64)
+        for batch in batches:
+            for found in _joined(shingle_sets(batch.column("text"), size)):
+                total += np.bincount(_slots(found), minlength=len(total))
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["slot", "times"])
+
+    found = texts.select("text").mapInArrow(count, "slot long, times long").groupBy("slot").agg(F.sum("times").alias("times")).toArrow()
+    counts = np.zeros(1 << SLOT_BITS, np.int64)
+    counts[found["slot"].to_numpy()] = found["times"].to_numpy()
+    return counts
+
+
+def _slots(shingles: np.ndarray) -> np.ndarray:
+    return (shingles >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+
+
+def _joined(sets: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
+    """The sets behind one another, about a million shingles at a time."""
+    held, total = [], 0
+    for found in sets:
+        held.append(found)
+        total += len(found)
+        if total >= 1 << SLOT_BITS:
+            yield np.concatenate(held)
+            held, total = [], 0
+    if held:
+        yield np.concatenate(held)
+
+
+def _rarest_shingles(texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """set_id, component, n, shingle and reach for the rarest shingles of every text.
+
+    All texts order their shingles alike, rare ones first.  If the first one that two sets
+    share has `place` others before it, they share at most n - place, which is enough only
+    for a partner of up to `reach` shingles.  Shingles without any such partner are left out.
+    The order rests on rough counts; that costs or saves time and changes no result.
+    """
+    counts = _slot_counts(texts, size)
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, found in enumerate(shingle_sets(batch.column("text"), size)):
+                n = len(found)
+                reach = (n - np.arange(n)) * (100 + percent) // percent - n
+                reach = reach[100 * reach >= percent * n]
+                first = found[np.argsort(counts[_slots(found)], kind="stable")[: len(reach)]]
+                ids = [pa.array(np.full(len(reach), batch.column(name)[row].as_py(), np.int64)) for name in ("set_id", "component")]
+                columns = [*ids, pa.array(np.full(len(reach), n)), pa.array(first.view(np.int64)), pa.array(reach)]
+                yield pa.RecordBatch.from_arrays(columns, ["set_id", "component", "n", "shingle", "reach"])
+
+    return texts.select("set_id", "component", "text").mapInArrow(rarest, "set_id long, component long, n long, shingle long, reach long")
+
+
+def _pairs_in_crowds(crowded: DataFrame, groups: DataFrame, texts: DataFrame, size: int, percent: int, few: int) -> DataFrame:
+    """Pairs (a, b) of nodes under crowded keys that can be similar enough and are in different components, a < b.
+
+    A shingle of many texts is split by the sizes of both partners, so that only texts
+    meet whose sizes leave room for enough common shingles.
+    """
+    member = crowded.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+    mixed = member.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("key")
+    asked = member.join(mixed, "key").select("set_id", "component").distinct()
+    rows = stored(_rarest_shingles(stored(texts.join(asked, "set_id")), size, percent))
+
+    spread = rows.groupBy("shingle").agg(F.count(F.lit(1)).alias("times"), F.min("component").alias("low"), F.max("component").alias("high"))
+    rows = rows.join(spread.where("low <> high").select("shingle", "times"), "shingle")
+
+    def size_class(n: Column) -> Column:
+        return F.floor(F.ln(n) * 100)
+
+    is_common = F.col("times") > few
+    least = F.ceil(F.col("n") * percent / 100)
+    partners = F.when(is_common, F.sequence(size_class(least), size_class(F.col("reach")))).otherwise(F.array(F.lit(-1).cast("long")))
+    rows = rows.withColumn("own", F.when(is_common, size_class(F.col("n"))).otherwise(-1)).withColumn("partner", F.explode(partners))
+    key = F.xxhash64("shingle", F.least("own", "partner"), F.greatest("own", "partner"))
+    rows = stored(rows.select(key.alias("key"), "set_id", "component", "n", "reach"))
+
+    # Nodes of a key's largest component need not meet each other.
+    sizes = rows.groupBy("key", "component").agg(F.count(F.lit(1)).alias("size")).groupBy("key")
+    sizes = sizes.agg(F.max_by("component", "size").alias("largest"), F.count(F.lit(1)).alias("components")).where("components > 1")
+    rows = rows.join(sizes.select("key", "largest"), "key")
+    others = rows.where("component <> largest").select("key", *(F.col(name).alias(f"other_{name}") for name in ("set_id", "component", "n", "reach")))
+    met = rows.join(others, "key").where("component <> other_component AND n <= other_reach AND other_n <= reach")
+    return met.select(F.least("set_id", "other_set_id").alias("a"), F.greatest("set_id", "other_set_id").alias("b")).distinct()
 
 
 def _estimated(pairs: DataFrame, nodes: DataFrame, least: float) -> DataFrame:
@@ -161,9 +256,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 75,
     linked with nothing.  Rows that share a doc_id are judged by their own texts; row_id
     is the hash of both.  Other columns are not read.
 
-    The search finds a pair at the threshold under a key with at most `few` nodes with a
-    probability above 0.99999; one that meets only under crowded keys, and whose two texts
-    are not linked through a hub, with 0.96.
+    The search finds a pair at the threshold with a probability above 0.99999, however many
+    texts share most of their words with it.
     """
     docs = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_id"))
     signed = stored(_sign(docs.withColumn("doc_id", F.col("doc_id").cast("long")), shingle_words))
@@ -171,8 +265,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 75,
     nodes = stored(nodes)
 
     margin = 4.5 * np.sqrt(percent / 100 * (1 - percent / 100) / BUCKETS)
-    pairs = stored(_estimated(_candidates(nodes.select("set_id", "registers"), few), nodes, percent / 100 - margin))
-    met = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
+    pairs, crowded = _candidates(nodes.select("set_id", "registers"), few)
+    pairs = stored(_estimated(pairs, nodes, percent / 100 - margin))
+    met = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).union(crowded.select("set_id")).distinct()
     asked = nodes.select("set_id", "row_id").join(met, "set_id", "left_semi")
     texts = stored(docs.select("row_id", "text").join(asked, "row_id").select("set_id", "text").dropDuplicates(["set_id"]))
 
@@ -187,6 +282,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 75,
         rest = rest.join(groups.select(F.col("node").alias(name), F.col("component").alias(f"group_{name}")), name, "left")
     rest = rest.where(F.coalesce("group_a", "a") != F.coalesce("group_b", "b")).select("a", "b")
     groups = connected_components(links.union(_confirmed(rest, texts, shingle_words, percent)))
+    late = _pairs_in_crowds(crowded, groups, texts, shingle_words, percent, few).join(pairs, ["a", "b"], "left_anti")
+    late = stored(_confirmed(_estimated(late, nodes, percent / 100 - margin).select("a", "b"), texts, shingle_words, percent))
+    if not late.isEmpty():
+        groups = connected_components(groups.union(late))
 
     member = signed.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     member = stored(member.select("doc_id", "row_id", "n_shingles", "component"))

@@ -73,6 +73,14 @@ def test_near_duplicates_match_all_pairs(spark):
     ]
 
 
+def test_near_duplicates_are_found_among_texts_on_one_template(spark):
+    template = prose(0, 504)
+    # Two texts of a pair have 76 in a hundred shingles in common, all others 73.
+    texts = [f"{template} {prose(f'pair {i // 2}', 10)} {prose(f'text {i}', 80)}" for i in range(600)]
+    got = {row.doc_id: row.component_id for row in near_duplicates(documents(spark, texts)).collect()}
+    assert got == {i: i - i % 2 for i in range(600)}
+
+
 def test_contamination_matches_a_scan_of_all_windows(spark):
     items = [prose(1, 25), prose(2, 4), prose(1, 25), "", None]
     texts = [prose(3, 30) + " " + items[0].upper() + " " + prose(4, 9), items[1] + "; " + items[1], " ".join(items[0].split()[:9]), *ODD]
