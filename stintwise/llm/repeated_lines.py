@@ -1,9 +1,9 @@
-"""Removal of line runs that stand in the corpus before, by winnowing.
+"""Removal of lines that stand in the corpus before, by winnowing with a window of one.
 
-Every pair of neighbouring lines is hashed, and of each window of such hashes the least
-is a fingerprint.  Any run of lines as long as a window with its pair is sure to hold
-one, so only fingerprints are compared across documents.  Where one occurs again, the
-match with its first place is extended line by line both ways, and the later run goes.
+Every long line and every pair of neighbouring lines is hashed, and each hash is a
+fingerprint.  Where one occurs again, its lines go from the later place.  A repeated run
+of several lines is made of such pairs, so all of it is found, wherever each part of it
+stood first.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stintwise.llm.common_keys import join_counted
 from stintwise.llm.storage import stored
 
 
@@ -18,48 +19,40 @@ def _lines(text: Column) -> Column:
     return F.split(text, "\n", -1)
 
 
-def _fingerprints(docs: DataFrame, window: int) -> DataFrame:
-    """doc_id, row_id, gram (a pair's hash), place of its first line, and the lines around it, nearest first."""
-    lines = docs.select("doc_id", "row_id", F.transform(_lines(F.col("text")), lambda line: F.xxhash64(F.trim(line))).alias("lines"))
-    blank = F.xxhash64(F.lit(""))
-    pairs = F.transform(
-        F.sequence(F.lit(0), F.size("lines") - 2),
-        lambda at: F.struct(F.xxhash64(F.get("lines", at), F.get("lines", at + 1)).alias("gram"), (-at).alias("back")),
-    )
-    grams = lines.where(F.size("lines") > 1).withColumn("pairs", pairs)
-    starts = F.sequence(F.lit(1), F.greatest(F.size("pairs") - window + 1, F.lit(1)))
-    least = F.array_distinct(F.transform(starts, lambda at: F.array_min(F.slice("pairs", at, window))))
-    chosen = grams.where(F.size("pairs") > 0).select("doc_id", "row_id", "lines", F.explode(least).alias("least"))
-    place = -F.col("least.back")
-    around = [F.array(*(F.get("lines", place + step) for step in steps)) for steps in (range(-1, -window, -1), range(2, window + 1))]
-    chosen = chosen.where((F.get("lines", place) != blank) | (F.get("lines", place + 1) != blank))
-    return chosen.select("doc_id", "row_id", F.col("least.gram").alias("gram"), place.alias("place"), around[0].alias("before"), around[1].alias("after"))
+def _fingerprints(docs: DataFrame, long_line: int) -> DataFrame:
+    """doc_id, row_id, place of the first line, gram (hash of a long line or a pair) and last, the place of its last line."""
 
+    def described(line: Column) -> Column:
+        return F.struct(F.xxhash64(F.trim(line)).alias("hash"), (F.length(F.trim(line)) >= long_line).alias("is_long"))
 
-def _alike(one: str, other: str) -> Column:
-    """How many lines agree before the first that does not."""
-    same = F.zip_with(one, other, lambda a, b: F.coalesce(a == b, F.lit(False)))
-    return F.when(F.array_contains(same, False), F.array_position(same, False) - 1).otherwise(F.size(same)).cast("int")
+    lines = docs.select("doc_id", "row_id", F.transform(_lines(F.col("text")), described).alias("lines"))
+    following = F.slice("lines", 2, F.size("lines"))
+    pairs = F.zip_with("lines", following, lambda line, after: F.struct(line.alias("line"), after.alias("after")))
+    pairs = lines.select("doc_id", "row_id", F.posexplode(pairs).alias("place", "pair")).select("doc_id", "row_id", "place", "pair.line", "pair.after")
+    blank = F.xxhash64(F.lit(""))
+    # Two long lines are found one by one, so their pair is not needed.
+    is_pair = F.col("after").isNotNull() & ~(F.col("line.is_long") & F.col("after.is_long")) & ((F.col("line.hash") != blank) | (F.col("after.hash") != blank))
+    single = F.when(F.col("line.is_long"), F.struct(F.col("line.hash").alias("gram"), F.col("place").alias("last")))
+    double = F.when(is_pair, F.struct(F.xxhash64("line.hash", "after.hash").alias("gram"), (F.col("place") + 1).alias("last")))
+    found = pairs.select("doc_id", "row_id", "place", F.explode(F.array(single, double)).alias("found")).where("found IS NOT NULL")
+    return found.select("doc_id", "row_id", "place", "found.gram", "found.last")
 
 
-def remove_repeated_lines(docs: DataFrame, window: int = 2) -> DataFrame:
-    """`docs` with repeated line runs cut from `text`, and `removed_lines`, their count.
+def remove_repeated_lines(docs: DataFrame, long_line: int = 60) -> DataFrame:
+    """`docs` with repeated lines cut from `text`, and `removed_lines`, their count.
 
-    A run of `window` + 1 or more lines that stands at an earlier place, in order of doc_id
-    and line, is found for certain, one of two lines if it is a fingerprint; single lines
-    stay.  White space around a line does not matter, and blank lines alone are no run.
+    Two or more neighbouring lines that stand at an earlier place, in order of doc_id and
+    line, go, and so does a single line of `long_line` or more characters; shorter single
+    lines stay.  White space around a line does not matter, and blank lines alone are no run.
     Rows that share a doc_id and text are one document and keep or lose the same lines.
     NULL and empty texts stay as they are; a text may end up empty.  Other columns pass through.
     """
     docs = docs.withColumn("row_id", F.xxhash64("doc_id", "text"))
-    found = stored(_fingerprints(docs, window))
+    found = stored(_fingerprints(docs, long_line))
     spot = F.struct("doc_id", "row_id", "place")
-    firsts = found.groupBy("gram").agg(F.min(F.struct(spot.alias("spot"), "before", "after")).alias("first"), F.count(F.lit(1)).alias("times"))
-    firsts = firsts.where("times > 1").select("gram", "first.spot", F.col("first.before").alias("first_before"), F.col("first.after").alias("first_after"))
-    later = found.join(firsts, "gram").where(~spot.eqNullSafe(F.col("spot")))
-    begin = F.col("place") - _alike("before", "first_before")
-    end = F.col("place") + 1 + _alike("after", "first_after")
-    gone = later.select("row_id", F.explode(F.sequence(begin, end)).alias("line")).groupBy("row_id").agg(F.collect_set("line").alias("gone"))
+    firsts = found.groupBy("gram").agg(F.min(spot).alias("spot"), F.count(F.lit(1)).alias("times")).where("times > 1")
+    later = join_counted(found, firsts, "gram", "spot").where(F.col("spot").isNotNull() & ~spot.eqNullSafe(F.col("spot")))
+    gone = later.select("row_id", F.explode(F.sequence("place", "last")).alias("line")).groupBy("row_id").agg(F.collect_set("line").alias("gone"))
 
     lines = _lines(F.col("text"))
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "gone")

@@ -111,6 +111,15 @@ def test_repeated_lines_go_from_the_later_document(spark):
     assert [got[i + 3].text for i in range(len(ODD))] == ODD and got[1].removed_lines == 3
 
 
+def test_every_repeated_line_pair_and_long_line_goes(spark):
+    pairs = [f"first {i}\nsecond {i}" for i in range(40)]
+    long_line = prose(1, 50)
+    texts = ["\n".join(f"{pair}\nbetween {i}" for i, pair in enumerate(pairs)), *(f"before {i}\n{pair}\nafter {i}" for i, pair in enumerate(pairs))]
+    texts += [f"here\n{long_line}\nthere", f"this\n {long_line}\nthat\nbetween 1"]
+    got = {row.doc_id: row.text for row in remove_repeated_lines(documents(spark, texts)).collect()}
+    assert [got[i] for i in range(43)] == [texts[0], *(f"before {i}\nafter {i}" for i in range(40)), texts[41], "this\nthat\nbetween 1"]
+
+
 def test_repeated_passages_go_from_the_later_document(spark):
     passage = ". ".join(prose(i, 14) for i in range(4)) + "."
     texts = ["First here. " + passage, "Second there. " + passage + " Its end.", "Nothing shared. At all.", *ODD]
