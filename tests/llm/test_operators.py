@@ -120,6 +120,12 @@ def test_every_repeated_line_pair_and_long_line_goes(spark):
     assert [got[i] for i in range(43)] == [texts[0], *(f"before {i}\nafter {i}" for i in range(40)), texts[41], "this\nthat\nbetween 1"]
 
 
+def test_lines_go_if_any_earlier_document_has_them(spark):
+    texts = ["one\ntwo", "zero\none\ntwo\nthree", "new\nzero\none\ntwo\nthree\nend"]
+    got = {row.doc_id: row.text for row in remove_repeated_lines(documents(spark, texts)).collect()}
+    assert [got[i] for i in range(3)] == ["one\ntwo", "zero\nthree", "new\nend"]
+
+
 def test_repeated_passages_go_from_the_later_document(spark):
     passage = ". ".join(prose(i, 14) for i in range(4)) + "."
     texts = ["First here. " + passage, "Second there. " + passage + " Its end.", "Nothing shared. At all.", *ODD]
