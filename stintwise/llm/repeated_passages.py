@@ -1,9 +1,9 @@
 """Removal of passages that stand in several documents, by runs of whole sentences.
 
-From every sentence on, and back from every sentence, the shortest run of several
-sentences with enough words is hashed.  A run that an earlier document or an earlier
-place has too marks its sentences, and marked sentences go.  Since a repeated passage
-holds runs that begin at its first and end at its last sentence, all of it is marked.
+From every sentence on, a run of two sentences is hashed, however short they are.  A run
+that an earlier document or an earlier place has too marks its sentences, and marked
+sentences go.  Since the runs overlap, all whole sentences of a longer repeated passage
+are marked.
 """
 
 from __future__ import annotations
@@ -42,20 +42,15 @@ def _sentences(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return first, after, row[first], starts[first]
 
 
-def _runs(first: np.ndarray, after: np.ndarray, row: np.ndarray, sentences: int, words: int) -> tuple[np.ndarray, np.ndarray]:
-    """First and last sentence of the shortest runs from and up to every sentence."""
-    index = np.arange(len(first))
-    ahead = np.maximum(np.searchsorted(after, first + words), index + sentences - 1)
-    back = np.minimum(np.searchsorted(first, after - words, side="right") - 1, index - sentences + 1)
-    begin, end = np.concatenate([index, back]), np.concatenate([ahead, index])
-    inside = (begin >= 0) & (end < len(first))
-    begin, end = begin[inside], end[inside]
+def _runs(row: np.ndarray, sentences: int) -> tuple[np.ndarray, np.ndarray]:
+    """First and last sentence of every run of `sentences` within one row."""
+    begin = np.arange(max(len(row) - sentences + 1, 0))
+    end = begin + sentences - 1
     same = row[begin] == row[end]
-    pairs = np.unique(begin[same] * max(len(first), 1) + end[same])
-    return np.divmod(pairs, max(len(first), 1))
+    return begin[same], end[same]
 
 
-def _hashed_runs(docs: DataFrame, sentences: int, words: int) -> DataFrame:
+def _hashed_runs(docs: DataFrame, sentences: int) -> DataFrame:
     """doc_id, row_id, run (hash), first, last (sentence numbers) and again (a repeat within its row)."""
     names = ["doc_id", "row_id", "run", "first", "last", "again"]
 
@@ -64,7 +59,7 @@ def _hashed_runs(docs: DataFrame, sentences: int, words: int) -> DataFrame:
             ids, rows = (batch.column(name) for name in ("doc_id", "row_id"))
             for at, data, offsets in text_slices(batch.column("text")):
                 first, after, row, _ = _sentences(data, offsets)
-                begin, end = _runs(first, after, row, sentences, words)
+                begin, end = _runs(row, sentences)
                 if not len(begin):
                     continue
                 run = run_hashes(word_hashes(LOWER[data], offsets, BETWEEN_SPACES)[0], first[begin], after[end]).view(np.int64)
@@ -80,16 +75,16 @@ def _hashed_runs(docs: DataFrame, sentences: int, words: int) -> DataFrame:
     return docs.select("doc_id", "row_id", "text").mapInArrow(hashed, "doc_id long, row_id long, run long, first int, last int, again boolean")
 
 
-def remove_repeated_passages(docs: DataFrame, sentences: int = 2, words: int = 30) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, sentences: int = 2) -> DataFrame:
     """`docs` with repeated passages cut from `text`, and `removed_sentences`, their count.
 
-    A run has at least `sentences` sentences and `words` words; case does not matter.  The
+    A run has at least `sentences` sentences of any length; case does not matter.  The
     document with the smallest doc_id keeps a run, at its first place there.  Rows that
     share a doc_id are one document, of which each row keeps its text; rows without doc_id
     and NULL or empty texts stay as they are.  Other columns pass through.
     """
     docs = docs.withColumn("row_id", F.xxhash64("doc_id", "text"))
-    runs = _hashed_runs(docs.withColumn("doc_id", F.col("doc_id").cast("long")).where("doc_id IS NOT NULL"), sentences, words)
+    runs = _hashed_runs(docs.withColumn("doc_id", F.col("doc_id").cast("long")).where("doc_id IS NOT NULL"), sentences)
     holders = runs.groupBy("run").agg(F.min("doc_id").alias("holder"), F.max("doc_id").alias("other"), F.count(F.lit(1)).alias("times"))
     marked = join_counted(runs, holders.where("holder < other"), "run", "holder").where("again OR doc_id > holder")
     cuts = marked.groupBy("row_id").agg(F.collect_set(F.struct("first", "last")).alias("cuts"))

@@ -134,6 +134,13 @@ def test_repeated_passages_go_from_the_later_document(spark):
     assert [got[i + 3].text for i in range(len(ODD))] == ODD
 
 
+def test_short_repeated_sentences_go_too(spark):
+    cut_off = f"{prose(1, 20)}. Two words. And three more. {prose(2, 20)}"
+    texts = [f"Begins {cut_off} here.", f"Starts {cut_off} there.", "All rights reserved. Do not copy. One.", "Two. All rights reserved. Do not copy."]
+    got = {row.doc_id: row.text for row in remove_repeated_passages(documents(spark, texts)).collect()}
+    assert [got[i] for i in range(4)] == [texts[0], f"Starts {prose(1, 20)}. {prose(2, 20)} there.", texts[2], "Two. "]
+
+
 def test_licenses_are_found_whatever_their_layout(spark):
     texts = ["Copyright (c) 2001 Nobody\n\n" + open(os.path.join(os.path.dirname(byte_bpe.__file__), "license_texts", "MIT.txt")).read().replace(", ", ",\n  "), "Text.\nReleased under the MIT Licence.", *ODD]
     got = {row.doc_id: row for row in scan_licenses(documents(spark, texts), known_licenses(spark)).collect()}
