@@ -20,8 +20,13 @@ _NAMES = {
     "MIT": ["MIT License"],
     "ISC": ["ISC License"],
     "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License"],
+    "BSD-2-Clause": ["BSD 2-Clause License"],
+    "BSD-3-Clause": ["BSD 3-Clause License"],
     "GPL-2.0": ["GNU General Public License, version 2"],
     "GPL-3.0": ["GNU General Public License, version 3"],
+    "LGPL-2.0": ["GNU Library General Public License, version 2"],
+    "LGPL-2.1": ["GNU Lesser General Public License, version 2.1"],
+    "LGPL-3.0": ["GNU Lesser General Public License, version 3"],
     "MPL-2.0": ["Mozilla Public License, version 2.0"],
     "CC-BY-4.0": ["CC BY 4.0", "Creative Commons Attribution 4.0 International License"],
     "CC-BY-SA-4.0": ["CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0 International License"],
@@ -29,6 +34,8 @@ _NAMES = {
 }
 _NOTICES = ["{}", "Licensed under {}", "Licensed under the {}", "Released under the {}", "This work is licensed under {}", "This work is licensed under the {}", "This work is licensed under a {}"]
 
+_END = "END OF TERMS AND CONDITIONS"
+
 
 def canonical(text: Column) -> Column:
     """The form in which texts that differ only in layout, case or copyright holder are equal."""
@@ -40,6 +47,8 @@ def canonical(text: Column) -> Column:
 def known_licenses(spark: SparkSession) -> DataFrame:
     """Digests and identifiers of the licence texts and notices that come with this package."""
     rows = [(path.read_text(encoding="utf-8"), path.stem) for path in sorted(_TEXTS.glob("*.txt"))]
+    # Many copies leave out the appendix on how to apply the licence.
+    rows += [(text[: text.index(_END) + len(_END)], license) for text, license in rows if _END in text]
     rows += [(f"{name} {text}", license) for text, license in rows for name in _NAMES.get(license, [])]
     rows += [(notice.format(name), license) for license, names in _NAMES.items() for name in names for notice in _NOTICES]
     texts = spark.createDataFrame(rows, "text string, license string")

@@ -148,6 +148,20 @@ def test_licenses_are_found_whatever_their_layout(spark):
     assert len(got) == len(texts) and not got[3].notices
 
 
+LICENSES = ["Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "CC-BY-SA-4.0", "GPL-2.0", "GPL-3.0", "ISC", "LGPL-2.0", "LGPL-2.1", "LGPL-3.0", "MIT", "MPL-2.0"]
+
+
+def license_text(name):
+    with open(os.path.join(os.path.dirname(byte_bpe.__file__), "license_texts", f"{name}.txt"), encoding="utf-8") as file:
+        return file.read()
+
+
+def test_every_whole_license_is_known(spark):
+    texts = [license_text(name) for name in LICENSES] + [license_text("Apache-2.0").split("APPENDIX")[0]]
+    got = {row.doc_id: row.license for row in scan_licenses(documents(spark, texts), known_licenses(spark)).collect()}
+    assert [got[i] for i in range(len(texts))] == [*LICENSES, "Apache-2.0"]
+
+
 def test_blocks_reach_aliases_but_not_explicit_allows(spark):
     link = '<link rel="canonical" href="%s">'
     pages = [
