@@ -1,7 +1,7 @@
 """Licences in documents, by digests of canonical text.
 
 A text is brought to a canonical form: lower case, one spelling of `license`, neither
-copyright lines nor punctuation, single spaces.  Its digest is looked up among those of
+lines that name a copyright holder nor punctuation, single spaces.  Its digest is looked up among those of
 known licences.  The whole document is one text, which finds licence files, and so is each
 of its lines, which finds notices such as "Released under the MIT License."
 """
@@ -36,10 +36,20 @@ _NOTICES = ["{}", "Licensed under {}", "Licensed under the {}", "Released under
 
 _END = "END OF TERMS AND CONDITIONS"
 
+#: Lines that name a copyright holder: a copyright sign or word with a year or, after both or at
+#: the start of a paragraph, a name.  Other lines may begin with the word because a licence's own
+#: sentence is wrapped there.  The GNU licences' own copyright and examples are part of their text.
+_HOLDER_LINE = (
+    r"(?m)^[^\p{L}\p{N}\n]*(?i:"
+    r"(?!(?:copyright)?\W*(?:c\W)?[\W\d]*(?:free\s+software\s+foundation|year\W+name\s+of\s+author))"
+    r"(?:(?:copyright|c\)|©)[^\p{L}\p{N}\n]*(?:c\)[^\p{L}\p{N}\n]*)?(?:\d{4}|yyyy)|copyright[ \t]*(?:\(c\)|©)|(?<=©)[ \t]*\p{L}|all rights reserved)"
+    r"|(?<=(?:\A|\n[ \t]{0,20}\n)[^\p{L}\p{N}\n]{0,20})copyright[ \t]+(?-i:(?:by |the )?\p{Lu}\p{Ll}))[^\n]*$"
+)
+
 
 def canonical(text: Column) -> Column:
     """The form in which texts that differ only in layout, case or copyright holder are equal."""
-    text = F.regexp_replace(F.lower(text), r"(?m)^[^\p{L}\p{N}\n]*(copyright|\(c\)|©|all rights reserved)[^\n]*$", "")
+    text = F.lower(F.regexp_replace(text, _HOLDER_LINE, ""))
     text = F.replace(text, F.lit("licence"), F.lit("license"))
     return F.trim(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " "))
 

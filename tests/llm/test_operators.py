@@ -5,6 +5,8 @@ All texts here are made up for the tests.
 
 import os
 import random
+import re
+import textwrap
 from collections import Counter, defaultdict
 
 import pytest
@@ -162,6 +164,17 @@ def test_every_whole_license_is_known(spark):
     assert [got[i] for i in range(len(texts))] == [*LICENSES, "Apache-2.0"]
 
 
+def test_licenses_are_known_at_every_line_width(spark):
+    holders = ["", "Copyright (c) 2001 Nobody\n\n", "Copyright 2001-2003, Nobody.\nAll rights reserved.\n\n", "Copyright (C) Nobody\n\n", "(c) 2001 Nobody\n", "© Nobody\n", "Copyright The Nobody Authors\n\n"]
+    texts = []
+    for name in LICENSES:
+        paragraphs = re.split(r"\n\s*\n", license_text(name))
+        texts += [(name, "\n\n".join(textwrap.fill(part, width, break_long_words=False) for part in paragraphs)) for width in range(48, 120, 3)]
+        texts += [(name, holder + license_text(name)) for holder in holders]
+    got = {row.doc_id: row.license for row in scan_licenses(documents(spark, [text for _, text in texts]), known_licenses(spark)).collect()}
+    assert [(name, text[:200]) for i, (name, text) in enumerate(texts) if got[i] != name] == []
+
+
 def test_blocks_reach_aliases_but_not_explicit_allows(spark):
     link = '<link rel="canonical" href="%s">'
     pages = [
