@@ -10,7 +10,9 @@ explicit allow holds whatever its aliases do.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from urllib.parse import urljoin
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +22,7 @@ _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 #: Where a page names another address: a canonical link or an immediate redirect.
 _CANONICAL = r"""(?is)<link\b(?=[^>]*\brel\s*=\s*["']?canonical\b)[^>]*\bhref\s*=\s*["']?([^"'\s>]+)"""
-_REDIRECT = r"""(?is)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*["']?refresh\b)[^>]*\bcontent\s*=\s*["']?[^"'>]*?\burl\s*=\s*([^"'\s>]+)"""
+_REDIRECT = r"""(?is)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*["']?refresh\b)[^>]*\bcontent\s*=\s*["']?[^"'>]*?\burl\s*=\s*["']?([^"'\s>]+)"""
 
 
 def host_of(url: Column) -> Column:
@@ -38,6 +40,22 @@ def _address(url: Column) -> Column:
     return F.concat(host_of(url), F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^#]*)", 1))
 
 
+def _resolved(page: Column, target: Column) -> Column:
+    """The address that a relative target means on its page; NULL if one of them is malformed."""
+
+    @F.arrow_udf("string")
+    def resolve(pages: pa.Array, targets: pa.Array) -> pa.Array:
+        out = []
+        for one, other in zip(pages.to_pylist(), targets.to_pylist(), strict=True):
+            try:
+                out.append(urljoin(one, other))
+            except ValueError:
+                out.append(None)
+        return pa.array(out, pa.string())
+
+    return resolve(page, target)
+
+
 def _matching(rules: Sequence[tuple[str, str, str]], host: Column, path: Column) -> Column:
     """The longest rule (verdict, host, path) that fits, as a struct of rule and verdict."""
     found = F.lit(None).cast("struct<rule:string,verdict:string>")
@@ -61,12 +79,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]]) -> DataF
 
     target = F.explode(F.array(F.regexp_extract("html", _CANONICAL, 1), F.regexp_extract("html", _REDIRECT, 1)))
     links = pages.where(F.col("url").contains("://")).select("url", target.alias("target")).where("target <> ''")
-    site = F.regexp_extract("url", r"(?s)^(.*?://[^/?#]*)", 1)
-    whole = (
-        F.when(F.col("target").startswith("//"), F.concat(F.lit("http:"), F.col("target")))
-        .when(F.col("target").startswith("/"), F.concat(site, F.col("target")))
-        .otherwise(F.col("target"))
-    )
+    whole = F.when(F.col("target").rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), F.col("target")).otherwise(_resolved(url, F.col("target")))
     links = links.withColumn("target", whole).where(F.col("target").contains("://"))
     # A named address need not be among the pages, but its rule still speaks for it.
     named = links.select(F.xxhash64(_address(F.col("target"))).alias("node"), _matching(rules, host_of(F.col("target")), path_of(F.col("target"))).alias("own"))

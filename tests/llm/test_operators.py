@@ -185,6 +185,16 @@ def test_blocks_reach_aliases_but_not_explicit_allows(spark):
     assert {row.page_id: row.verdict for row in got.collect()} == {1: "block", 2: "block", 3: "allow", 4: "block", 5: "allow", 6: "allow"}
 
 
+def test_blocks_reach_relative_aliases(spark):
+    pages = []
+    for target, path in {"page2.html": "/a/page2.html", "?id=2": "/a/b?id=2", "../x": "/x", "/y": "/y"}.items():
+        for html in (f'<link rel="canonical" href="{target}">', f"""<meta http-equiv="refresh" content="0; url='{target}'">"""):
+            host = f"http://site{len(pages)}.org"
+            pages += [(len(pages), f"{host}/a/b", html), (len(pages) + 1, f"http://bad.org/{len(pages)}", f'<link rel="canonical" href="{host}{path}">')]
+    got = judge_urls(spark.createDataFrame(pages, "page_id long, url string, html string"), [("block", "bad.org", "/")]).collect()
+    assert [row.host for row in got if row.verdict != "block"] == []
+
+
 def test_order_fingerprints_follow_edits_and_neighbours(spark):
     text = prose(1, 400)
     half = " ".join(reversed(text.split()))
