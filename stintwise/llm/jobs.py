@@ -12,11 +12,13 @@ from stintwise.llm.contamination import find_contamination
 from stintwise.llm.licenses import known_licenses, scan_licenses
 from stintwise.llm.near_duplicates import near_duplicates
 from stintwise.llm.order_minhash import compare_with_next
+from stintwise.llm.packing import pack, token_pieces
 from stintwise.llm.quality import quality_scores
 from stintwise.llm.repeated_lines import remove_repeated_lines
 from stintwise.llm.repeated_passages import remove_repeated_passages
 from stintwise.llm.toxicity import toxicity_scores
 from stintwise.llm.url_filter import judge_urls
+from stintwise.llm.whitening import apply_whitening, fit_whitening, identity_error
 
 #: Verdict, host and path of the addresses that the crawl has rules for.
 URL_RULES = [
@@ -104,3 +106,32 @@ def drop_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
 def drop_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the passages of several sentences that an earlier one has."""
     return remove_repeated_passages(_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def whiten_embeddings(spark: SparkSession, folder: str, components: int = 32) -> DataFrame:
+    """Every usable embedding's place along each of the main components, one row per component."""
+    vectors = _table(spark, folder, "embeddings").select("vec_id", "embedding")
+    model = fit_whitening(vectors, "embedding", steps=64, components=components)
+    error = identity_error(vectors, model, "embedding")
+    rows = apply_whitening(vectors, model, "embedding").select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+    explained = F.array(*map(F.lit, model.explained.tolist())).cast("array<double>")
+    return rows.select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.count).cast("long").alias("n"),
+        F.expr("try_cast(deviation AS long)").alias("deviation"),
+        "whitened",
+        F.get(explained, "place").alias("explained"),
+        F.lit(error).alias("identity_error"),
+    )
+
+
+def pack_documents(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
+    """Every document's pieces with their places in training sequences of 1,024 tokens.
+
+    `vocabulary` is a rank file, by default byte_bpe_50k.tiktoken in the folder TOKENIZER_DIR.
+    """
+    vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    pieces = token_pieces(_table(spark, folder, "documents").select("doc_id", "text"), vocabulary)
+    pieces = pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids")
+    return pack(pieces, order=("doc_id", "piece", "ids_crc32"))
