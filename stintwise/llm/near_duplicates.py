@@ -190,8 +190,9 @@ def _rarest_shingles(texts: DataFrame, size: int, percent: int) -> DataFrame:
 def _pairs_in_crowds(crowded: DataFrame, groups: DataFrame, texts: DataFrame, size: int, percent: int, few: int) -> DataFrame:
     """Pairs (a, b) of nodes under crowded keys that can be similar enough and are in different components, a < b.
 
-    A shingle of many texts is split by the sizes of both partners, so that only texts
-    meet whose sizes leave room for enough common shingles.
+    A shingle of many texts is split by the sizes of both partners, and only a smaller one
+    meets a larger one there, so that those meet whose sizes leave room for enough common
+    shingles.  Of shingles with the same texts, the rarest alone is used: it allows most.
     """
     member = crowded.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     mixed = member.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("key")
@@ -209,14 +210,33 @@ def _pairs_in_crowds(crowded: DataFrame, groups: DataFrame, texts: DataFrame, si
     partners = F.when(is_common, F.sequence(size_class(least), size_class(F.col("reach")))).otherwise(F.array(F.lit(-1).cast("long")))
     rows = rows.withColumn("own", F.when(is_common, size_class(F.col("n"))).otherwise(-1)).withColumn("partner", F.explode(partners))
     key = F.xxhash64("shingle", F.least("own", "partner"), F.greatest("own", "partner"))
-    rows = stored(rows.select(key.alias("key"), "set_id", "component", "n", "reach"))
+    sides = (F.col("own") <= F.col("partner")).alias("is_small"), (F.col("own") >= F.col("partner")).alias("is_large")
+    rows = stored(rows.select(key.alias("key"), "set_id", "component", "n", "reach", *sides))
 
     # Nodes of a key's largest component need not meet each other.
-    sizes = rows.groupBy("key", "component").agg(F.count(F.lit(1)).alias("size")).groupBy("key")
-    sizes = sizes.agg(F.max_by("component", "size").alias("largest"), F.count(F.lit(1)).alias("components")).where("components > 1")
-    rows = rows.join(sizes.select("key", "largest"), "key")
-    others = rows.where("component <> largest").select("key", *(F.col(name).alias(f"other_{name}") for name in ("set_id", "component", "n", "reach")))
-    met = rows.join(others, "key").where("component <> other_component AND n <= other_reach AND other_n <= reach")
+    texts_of = F.sum(F.xxhash64("set_id", "is_small", "is_large").cast("decimal(38,0)"))
+    sizes = rows.groupBy("key", "component").agg(
+        F.count(F.lit(1)).alias("size"),
+        texts_of.alias("texts"),
+        F.sum("reach").alias("reach"),
+        F.max("is_small").alias("is_small"),
+        F.max("is_large").alias("is_large"),
+    )
+    keys = sizes.groupBy("key").agg(
+        F.max(F.struct("size", "component"))["component"].alias("largest"),
+        F.count(F.lit(1)).alias("components"),
+        F.sum("texts").alias("texts"),
+        F.sum("reach").alias("reach"),
+        F.max("is_small").alias("smaller"),
+        F.max("is_large").alias("larger"),
+    )
+    keys = keys.where("components > 1 AND smaller AND larger").groupBy("texts").agg(F.max(F.struct("reach", "key", "largest")).alias("best"))
+    rows = stored(rows.join(keys.select("best.key", "best.largest"), "key").withColumn("is_other", F.col("component") != F.col("largest")).drop("largest"))
+
+    small, large = rows.where("is_small"), rows.where("is_large")
+    large = large.select("key", *(F.col(name).alias(f"other_{name}") for name in ("set_id", "component", "n", "reach", "is_other")))
+    fits = "component <> other_component AND n <= other_reach AND other_n <= reach"
+    met = small.where("is_other").join(large, "key").where(fits).union(small.where("NOT is_other").join(large.where("other_is_other"), "key").where(fits))
     return met.select(F.least("set_id", "other_set_id").alias("a"), F.greatest("set_id", "other_set_id").alias("b")).distinct()
 
 
