@@ -22,6 +22,7 @@ from pathlib import Path
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -183,30 +184,37 @@ def _codec(vocabulary: bytes, pattern: str) -> Codec:
 
 def _in_slices(column: pa.Array, work, limit: int) -> pa.Array:
     """Apply `work` to runs of values that hold about `limit` bytes together."""
-    values = column.to_pylist()
-    out: list[bytes] = []
-    start = size = 0
-    for at, value in enumerate(values, 1):
-        size += len(value)
-        if size >= limit or at == len(values):
-            out += work(values[start:at])
-            start, size = at, 0
-    return pa.array(out, pa.binary())
-
-
-def encode_texts(docs: DataFrame, vocabulary_path: str, pattern: str = SPLIT_PATTERN, text: str = "text") -> DataFrame:
+    ends = np.cumsum(pc.fill_null(pc.binary_length(column), 0).to_numpy())
+    out, start = [], 0
+    while start < len(column):
+        before = ends[start - 1] if start else 0
+        end = max(int(np.searchsorted(ends, before + limit, side="right")), start + 1)
+        out.append(work(column.slice(start, end - start)))
+        start = end
+    return pa.concat_arrays(out) if out else work(column)
+
+
+def encode_texts(docs: DataFrame, vocabulary_path: str, pattern: str = SPLIT_PATTERN, text: str = "text", decoded: str | None = None) -> DataFrame:
     """Add `token_ids` (packed ids) and `n_tokens` to `docs`, replacing such columns.
 
     No special tokens are read or added.  A NULL or empty text has no tokens: an empty
-    value and 0.  All rows and other columns stay.
+    value and 0.  All rows and other columns stay.  With a name as `decoded`, the ids are
+    also turned back into bytes, as by `decode_tokens`, and added as that column; Spark
+    would otherwise encode a text again for every column that needs its ids.
     """
     given = docs.sparkSession.sparkContext.broadcast(Path(vocabulary_path).read_bytes())
 
-    @F.arrow_udf("binary")
-    def encoded(column: pa.Array) -> pa.Array:
-        return _in_slices(column.fill_null(""), _codec(given.value, pattern).encode, 1 << 20)
+    def encode(texts: pa.Array) -> pa.StructArray:
+        codec = _codec(given.value, pattern)
+        ids = codec.encode(texts.fill_null("").to_pylist())
+        columns = {"token_ids": ids} | ({"decoded": codec.decode(ids)} if decoded else {})
+        return pa.StructArray.from_arrays([pa.array(column, pa.binary()) for column in columns.values()], list(columns))
 
-    return docs.withColumn("token_ids", encoded(docs[text])).withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("long"))
+    encoded = F.arrow_udf(lambda column: _in_slices(column, encode, 1 << 20), "token_ids binary" + ", decoded binary" * bool(decoded))(docs[text])
+    return docs.withColumns(
+        {"token_ids": encoded["token_ids"], "n_tokens": (F.octet_length(encoded["token_ids"]) / 4).cast("long")}
+        | ({decoded: encoded["decoded"]} if decoded else {})
+    )
 
 
 def decode_tokens(tokens: DataFrame, vocabulary_path: str, token_ids: str = "token_ids", name: str = "decoded") -> DataFrame:
@@ -219,6 +227,7 @@ def decode_tokens(tokens: DataFrame, vocabulary_path: str, token_ids: str = "tok
 
     @F.arrow_udf("binary")
     def decoded(column: pa.Array) -> pa.Array:
-        return _in_slices(column.fill_null(b""), _codec(given.value, SPLIT_PATTERN).decode, 1 << 20)
+        decode = _codec(given.value, SPLIT_PATTERN).decode
+        return _in_slices(column, lambda ids: pa.array(decode(ids.fill_null(b"").to_pylist()), pa.binary()), 1 << 20)
 
     return tokens.withColumn(name, decoded(tokens[token_ids]))

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stintwise.llm.byte_bpe import decode_tokens, encode_texts
+from stintwise.llm.byte_bpe import encode_texts
 from stintwise.llm.contamination import find_contamination
 from stintwise.llm.licenses import known_licenses, scan_licenses
 from stintwise.llm.near_duplicates import near_duplicates
@@ -69,9 +69,8 @@ def tokenize_documents(spark: SparkSession, folder: str, vocabulary: str | None
     `vocabulary` is a rank file, by default byte_bpe_50k.tiktoken in the folder TOKENIZER_DIR.
     """
     vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    tokens = encode_texts(_table(spark, folder, "documents").select("doc_id", "text"), vocabulary).drop("text")
-    decoded = decode_tokens(tokens, vocabulary)
-    return decoded.select("doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+    tokens = encode_texts(_table(spark, folder, "documents").select("doc_id", "text"), vocabulary, decoded="decoded")
+    return tokens.select("doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def find_benchmark_texts(spark: SparkSession, folder: str) -> DataFrame:
