@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stintwise.llm.byte_bpe import decode_tokens, encode_texts
+from stintwise.llm.byte_bpe import encode_texts
 from stintwise.llm.contamination import find_contamination
 from stintwise.llm.near_duplicates import near_duplicates
 from stintwise.llm.quality import quality_scores
@@ -47,7 +47,7 @@ def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, and whether they decode to its text."""
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    tokens = decode_tokens(encode_texts(docs, vocabulary), vocabulary)
+    tokens = encode_texts(docs, vocabulary, decoded="decoded")
     exact = F.coalesce(F.col("text"), F.lit("")).cast("binary") == F.col("decoded")
     return tokens.select("doc_id", "lang", "source", "n_tokens", "token_ids", exact.alias("round_trip"))
 
