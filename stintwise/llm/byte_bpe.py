@@ -15,7 +15,7 @@ from __future__ import annotations
 import base64
 import heapq
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from pathlib import Path
 
@@ -26,6 +26,7 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 #: How byte-level BPE vocabularies of this family split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -182,16 +183,15 @@ def _codec(vocabulary: bytes, pattern: str) -> Codec:
     return Codec(read_ranks(vocabulary), pattern)
 
 
-def _in_slices(column: pa.Array, work, limit: int) -> pa.Array:
-    """Apply `work` to runs of values that hold about `limit` bytes together."""
+def _slices(column: pa.Array, limit: int = 1 << 20) -> Iterator[tuple[int, int]]:
+    """Start and length of runs of values that hold about `limit` bytes together."""
     ends = np.cumsum(pc.fill_null(pc.binary_length(column), 0).to_numpy())
-    out, start = [], 0
+    start = 0
     while start < len(column):
         before = ends[start - 1] if start else 0
         end = max(int(np.searchsorted(ends, before + limit, side="right")), start + 1)
-        out.append(work(column.slice(start, end - start)))
+        yield start, end - start
         start = end
-    return pa.concat_arrays(out) if out else work(column)
 
 
 def encode_texts(docs: DataFrame, vocabulary_path: str, pattern: str = SPLIT_PATTERN, text: str = "text", decoded: str | None = None) -> DataFrame:
@@ -199,22 +199,25 @@ def encode_texts(docs: DataFrame, vocabulary_path: str, pattern: str = SPLIT_PAT
 
     No special tokens are read or added.  A NULL or empty text has no tokens: an empty
     value and 0.  All rows and other columns stay.  With a name as `decoded`, the ids are
-    also turned back into bytes, as by `decode_tokens`, and added as that column; Spark
-    would otherwise encode a text again for every column that needs its ids.
+    also turned back into bytes, as by `decode_tokens`, and added as that column.
     """
     given = docs.sparkSession.sparkContext.broadcast(Path(vocabulary_path).read_bytes())
+    added = ["token_ids", *([decoded] if decoded else [])]
+    docs = docs.drop("n_tokens", *added)
+    place = docs.columns.index(text)
+    schema = StructType([*docs.schema.fields, *(StructField(name, BinaryType()) for name in added)])
 
-    def encode(texts: pa.Array) -> pa.StructArray:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(given.value, pattern)
-        ids = codec.encode(texts.fill_null("").to_pylist())
-        columns = {"token_ids": ids} | ({"decoded": codec.decode(ids)} if decoded else {})
-        return pa.StructArray.from_arrays([pa.array(column, pa.binary()) for column in columns.values()], list(columns))
+        for batch in batches:
+            # Small batches go out at once, so that a task never holds many texts' ids.
+            for start, length in _slices(batch.column(place)):
+                part = batch.slice(start, length)
+                ids = codec.encode(part.column(place).fill_null("").to_pylist())
+                new = [pa.array(column, pa.binary()) for column in ([ids, codec.decode(ids)] if decoded else [ids])]
+                yield pa.RecordBatch.from_arrays([*part.columns, *new], names=schema.names)
 
-    encoded = F.arrow_udf(lambda column: _in_slices(column, encode, 1 << 20), "token_ids binary" + ", decoded binary" * bool(decoded))(docs[text])
-    return docs.withColumns(
-        {"token_ids": encoded["token_ids"], "n_tokens": (F.octet_length(encoded["token_ids"]) / 4).cast("long")}
-        | ({decoded: encoded["decoded"]} if decoded else {})
-    )
+    return docs.mapInArrow(encode, schema).withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("long"))
 
 
 def decode_tokens(tokens: DataFrame, vocabulary_path: str, token_ids: str = "token_ids", name: str = "decoded") -> DataFrame:
@@ -228,6 +231,7 @@ def decode_tokens(tokens: DataFrame, vocabulary_path: str, token_ids: str = "tok
     @F.arrow_udf("binary")
     def decoded(column: pa.Array) -> pa.Array:
         decode = _codec(given.value, SPLIT_PATTERN).decode
-        return _in_slices(column, lambda ids: pa.array(decode(ids.fill_null(b"").to_pylist()), pa.binary()), 1 << 20)
+        parts = (column.slice(start, length).fill_null(b"").to_pylist() for start, length in _slices(column))
+        return pa.concat_arrays([pa.array([], pa.binary()), *(pa.array(decode(part), pa.binary()) for part in parts)])
 
     return tokens.withColumn(name, decoded(tokens[token_ids]))
