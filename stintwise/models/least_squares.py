@@ -41,12 +41,11 @@ def weighted_least_squares(m: Moments, anchor: str) -> LeastSquaresFit:
     a = int(hits[0])
     free = np.array([j for j in range(len(names)) if j != a], dtype=np.int64)
     p = len(free)
-    sub = m.gram.restrict(free).dense()
     G = np.empty((p + 1, p + 1))
     G[0, 0] = m.sw
     G[0, 1:] = m.sx[free]
     G[1:, 0] = m.sx[free]
-    G[1:, 1:] = sub
+    G[1:, 1:] = m.gram.dense()[np.ix_(free, free)]
     g = np.concatenate([[m.sy], m.sxy[free]])
 
     L, keep = semidefinite_cholesky(G, tol=ALIAS_TOLERANCE)

@@ -13,36 +13,47 @@ import numpy as np
 
 
 class SymmetricSparse:
-    """A symmetric matrix stored as its upper-triangle entries (i <= j)."""
+    """A symmetric matrix stored as its upper triangle, each entry once (i <= j).
+
+    An entry takes 16 bytes: two 32-bit places and its value.  `with_values` gives another
+    matrix that shares the places.
+    """
+
+    block = 1 << 20  #: Entries multiplied at a time, so that products need little memory of their own.
 
     def __init__(self, rows: np.ndarray, cols: np.ndarray, values: np.ndarray, size: int):
-        off = rows != cols
         self.size = int(size)
-        self.rows = np.concatenate([rows, cols[off]]).astype(np.int64)
-        self.cols = np.concatenate([cols, rows[off]]).astype(np.int64)
-        self.values = np.concatenate([values, values[off]]).astype(np.float64)
-        self.diagonal = np.zeros(self.size)
-        np.add.at(self.diagonal, rows[~off], values[~off])
+        self.rows = np.asarray(rows, np.int32)
+        self.cols = np.asarray(cols, np.int32)
+        self.values = np.asarray(values, np.float64)
+        on = self.rows == self.cols
+        self.diagonal = np.bincount(self.rows[on], self.values[on], self.size)
+
+    def with_values(self, values: np.ndarray) -> SymmetricSparse:
+        """The matrix with these values at the same places."""
+        return SymmetricSparse(self.rows, self.cols, values, self.size)
 
     def matvec(self, x: np.ndarray) -> np.ndarray:
         """G @ x for one vector, or G @ X.T row-wise for a 2-D array of vectors."""
-        if x.ndim == 1:
-            return np.bincount(self.rows, weights=self.values * x[self.cols], minlength=self.size)
-        return np.stack([self.matvec(v) for v in x])
-
-    def restrict(self, index: np.ndarray) -> "SymmetricSparse":
-        """The sub-matrix on the given (sorted, unique) feature indices."""
-        pos = np.full(self.size, -1, dtype=np.int64)
-        pos[index] = np.arange(len(index))
-        upper = self.rows <= self.cols
-        r, c, v = self.rows[upper], self.cols[upper], self.values[upper]
-        ok = (pos[r] >= 0) & (pos[c] >= 0)
-        return SymmetricSparse(pos[r[ok]], pos[c[ok]], v[ok], len(index))
+        if x.ndim == 2:
+            return np.stack([self.matvec(v) for v in x])
+        out = -self.diagonal * x  # counted in both directions below
+        for start in range(0, len(self.values), self.block):
+            part = slice(start, start + self.block)
+            rows, cols, values = self.rows[part], self.cols[part], self.values[part]
+            out += np.bincount(rows, values * x[cols], self.size)
+            out += np.bincount(cols, values * x[rows], self.size)
+        return out
+
+    def merged(self, group: np.ndarray, size: int) -> np.ndarray:
+        """The dense matrix after the rows and columns of each group have been added up."""
+        half = np.bincount(group[self.rows] * size + group[self.cols], self.values, size * size).reshape(size, size)
+        return half + half.T - np.diag(np.bincount(group, self.diagonal, size))
 
     def dense(self) -> np.ndarray:
         out = np.zeros((self.size, self.size))
         np.add.at(out, (self.rows, self.cols), self.values)
-        return out
+        return out + np.triu(out, 1).T
 
 
 def multishift_cg(matvec, rhs: np.ndarray, shifts, tol: float = 1e-10, max_iter: int | None = None):

@@ -16,6 +16,7 @@ places in that list: two 32-bit numbers and the sum, 16 bytes in all.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -135,27 +136,48 @@ def merged_features(m: Moments, group: np.ndarray, names: np.ndarray) -> Moments
 
     `group` gives every feature's place in `names`."""
     size = len(names)
-    both = np.bincount(group[m.gram.rows] * size + group[m.gram.cols], m.gram.values, size * size).reshape(size, size)
+    both = m.gram.merged(group, size)
     i, j = np.triu_indices(size)
     sx, sxy = (np.bincount(group, values, size) for values in (m.sx, m.sxy))
     return replace(m, names=names, sx=sx, sxy=sxy, gram=SymmetricSparse(i, j, both[i, j], size))
 
 
-def moments_of(i: np.ndarray, j: np.ndarray, s: np.ndarray, names: np.ndarray, rows: int = 0) -> Moments:
-    """Moments from the columns of one group's summed pairs."""
+def moments_over_same_pairs(parts: Iterable[tuple[np.ndarray, ...]], names: np.ndarray) -> list[Moments]:
+    """One set of moments for each column of sums; all share the places of their pairs.
 
-    def single(a: int, b: int) -> float:
-        return float(s[(i == a) & (j == b)].sum())
+    Every part has arrays i, j and the sums, any number of rows of one group's summed
+    pairs.  A part is taken apart as it comes, so the group is never held twice.
+    """
+    size = len(names)
+    places: tuple[list, list] = [], []
+    values: list[list] = []
+    low: list[np.ndarray] = []  # per column of sums: what the constant and the label give with each other and with features
+    for i, j, *sums in parts:
+        if not values:
+            values, low = [[] for _ in sums], [np.zeros((2, 2 + size)) for _ in sums]
+        pair = i >= 0
+        places[0].append(i[pair].astype(np.int32))
+        places[1].append(j[pair].astype(np.int32))
+        for column, kept, known in zip(sums, values, low, strict=True):
+            kept.append(column[pair])
+            np.add.at(known, (i[~pair] - CONSTANT, j[~pair] - CONSTANT), column[~pair])
+
+    def joined(pieces: list) -> np.ndarray:
+        out = np.concatenate(pieces)
+        pieces.clear()
+        return out
+
+    gram = None
+    found = []
+    for kept, ((sw, sy, *sx), (_, syy, *sxy)) in zip(values, low, strict=True):
+        gram = gram.with_values(joined(kept)) if gram else SymmetricSparse(joined(places[0]), joined(places[1]), joined(kept), size)
+        found.append(Moments(names, 0, float(sw), float(sy), float(syy), np.array(sx), np.array(sxy), gram))
+    return found
 
-    def linear(a: int) -> np.ndarray:
-        at = (i == a) & (j >= 0)
-        return np.bincount(j[at], weights=s[at], minlength=len(names))
 
-    both = i >= 0
-    gram = SymmetricSparse(i[both], j[both], s[both], len(names))
-    return Moments(
-        names, rows, single(CONSTANT, CONSTANT), single(CONSTANT, LABEL), single(LABEL, LABEL), linear(CONSTANT), linear(LABEL), gram
-    )
+def moments_of(i: np.ndarray, j: np.ndarray, s: np.ndarray, names: np.ndarray, rows: int = 0) -> Moments:
+    """Moments from the columns of one group's summed pairs."""
+    return replace(moments_over_same_pairs([(i, j, s)], names)[0], rows=rows)
 
 
 def collect_moments(rows: DataFrame) -> Moments:

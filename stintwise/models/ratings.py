@@ -9,8 +9,11 @@ the whole penalty path on the former and scores it on the latter.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,10 +26,11 @@ from stintwise.models.moments import (
     feature_dictionary,
     moment_sums,
     moments_of,
+    moments_over_same_pairs,
     net_features,
     two_sided_features,
 )
-from stintwise.models.ridge import held_out_error, lambda_grid, ridge_path
+from stintwise.models.ridge import effective_parameters, held_out_error, lambda_grid, ridge_path
 from stintwise.sources.schemas import SLOTS
 
 # A penalty found by cross-validation of the two-sided model on full seasons; the
@@ -205,13 +209,20 @@ _FOLD_SCHEMA = T.StructType(
 
 
 def _fold_solver(features: int, lambdas: np.ndarray, tol: float):
-    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
-        i, j = pdf["i"].to_numpy(), pdf["j"].to_numpy()
-        train, test = (moments_of(i, j, pdf[part].to_numpy(), np.arange(features)) for part in ("outside", "inside"))
-        if test.sw <= 0 or train.sw <= 0:
-            return pd.DataFrame(columns=[f.name for f in _FOLD_SCHEMA.fields])
-        error = held_out_error(test, ridge_path(train, lambdas, tol=tol))
-        return pd.DataFrame({"fold": int(pdf["fold"].iloc[0]), "lambda": lambdas, "error": error, "weight": test.sw})
+    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        fold = None
+
+        def parts():
+            nonlocal fold
+            for batch in batches:
+                fold = batch["fold"][0].as_py()
+                yield tuple(batch[name].to_numpy() for name in ("i", "j", "outside", "inside"))
+
+        train, test = moments_over_same_pairs(parts(), np.arange(features))
+        if test.sw > 0 and train.sw > 0:
+            error = held_out_error(test, ridge_path(train, lambdas, tol=tol))
+            columns = [np.full(len(lambdas), fold, np.int32), lambdas, error, np.full(len(lambdas), test.sw)]
+            yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), names=_FOLD_SCHEMA.names)
 
     return solve
 
@@ -254,7 +265,7 @@ def penalty_search(
     # Added up from the other folds, not subtracted from the total, so no rounding is left where they hold nothing.
     others = F.transform("sums", lambda value, at: F.when(at == F.col("fold"), 0.0).otherwise(value))
     sides = sums.select("i", "j", "sums", F.posexplode("sums").alias("fold", "inside")).select("fold", "i", "j", "inside", added(others).alias("outside"))
-    per_fold = sides.groupBy("fold").applyInPandas(_fold_solver(len(names), lambdas, tol), _FOLD_SCHEMA)
+    per_fold = sides.groupBy("fold").applyInArrow(_fold_solver(len(names), lambdas, tol), _FOLD_SCHEMA)
     curve = (
         per_fold.groupBy("lambda")
         .agg(
@@ -299,5 +310,23 @@ def two_sided_penalty_search(
     return player_frame(spark, curve, PENALTY_CURVE_SCHEMA)
 
 
+def generalised_validation_curve(
+    spark: SparkSession, rows: DataFrame, lambdas=None, count: int = 100, moments: Moments | None = None
+) -> DataFrame:
+    """Score penalties of the net model without folds.
+
+    The error on all rows is raised by the share of its freedom that a fit has used:
+    gcv = mse / (1 - edf / rows) squared, with edf the effective number of parameters.  The
+    lowest is chosen, the largest penalty on a tie."""
+    m = moments if moments is not None else collect_moments(net_features(rows))
+    lambdas = lambda_grid(m, count) if lambdas is None else np.sort(np.asarray(lambdas, dtype=np.float64))[::-1]
+    edf, mse = effective_parameters(m, lambdas), held_out_error(m, ridge_path(m, lambdas))
+    with np.errstate(divide="ignore", invalid="ignore"):
+        gcv = mse / (1.0 - edf / m.rows) ** 2
+    curve = pd.DataFrame({"step": np.arange(1, len(lambdas) + 1, dtype=np.int32), "lambda": lambdas, "edf": edf, "mse": mse, "gcv": gcv})
+    curve["chosen"] = curve.index == int(np.argmin(np.where(np.isnan(gcv), np.inf, gcv)))
+    return player_frame(spark, curve, "step int, lambda double, edf double, mse double, gcv double, chosen boolean")
+
+
 def chosen_penalty(curve: DataFrame) -> float:
     return float(curve.where("chosen").select("lambda").first()[0])

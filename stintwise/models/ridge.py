@@ -68,21 +68,16 @@ def ridge_path(m: Moments, lambdas, tol: float = 1e-10) -> RidgePath:
     if not W > 0:
         raise ValueError("ridge fit needs a positive total weight")
     mx, my, var, cov, s_y, active = standardisation(m)
-    p = m.size
-    coefs = np.zeros((len(lambdas), p))
-    idx = np.flatnonzero(active)
-    if len(idx) and s_y > 0:
-        scale = 1.0 / np.sqrt(var[idx])
-        sub = m.gram.restrict(idx)
-        mxa = mx[idx]
+    coefs = np.zeros((len(lambdas), m.size))
+    if active.any() and s_y > 0:
+        # A constant feature is scaled to nothing, so its place stays 0 throughout.
+        scale = np.where(active, 1.0 / np.sqrt(np.where(active, var, 1.0)), 0.0)
 
         def correlation_matvec(z):
             u = scale * z
-            return scale * (sub.matvec(u) / W - mxa * float(mxa @ u))
+            return scale * (m.gram.matvec(u) / W - mx * float(mx @ u))
 
-        rhs = scale * cov[idx]
-        z = multishift_cg(correlation_matvec, rhs, lambdas / s_y, tol=tol)
-        coefs[:, idx] = z * scale[None, :]
+        coefs = multishift_cg(correlation_matvec, scale * cov, lambdas / s_y, tol=tol) * scale
     intercepts = my - coefs @ mx
     return RidgePath(m.names, lambdas, coefs, intercepts, s_y)
 
@@ -102,3 +97,17 @@ def held_out_error(test: Moments, path: RidgePath) -> np.ndarray:
         + quad
     )
     return np.maximum(sse, 0.0) / test.sw
+
+
+def effective_parameters(m: Moments, lambdas) -> np.ndarray:
+    """How many parameters each ridge fit has in effect, without the intercept.
+
+    The trace of C (C + (lambda / s_y) diag(C))^-1, from the eigenvalues of the correlation
+    matrix of all features that vary: one dense matrix of players by players."""
+    mx, _, var, _, s_y, active = standardisation(m)
+    if not active.any() or s_y == 0.0:
+        return np.zeros(len(lambdas))
+    scale = 1.0 / np.sqrt(var[active])
+    correlation = m.gram.dense()[np.ix_(active, active)] / m.sw - np.outer(mx[active], mx[active])
+    values = np.linalg.eigvalsh(correlation * np.outer(scale, scale)).clip(0)
+    return np.array([(values / (values + lam / s_y)).sum() for lam in lambdas])

@@ -28,6 +28,8 @@ from stintwise.operators import teams as T
 from stintwise.plans import playing_styles as ST
 from stintwise.plans import reliability as REL
 from stintwise.plans import reports as REP
+from stintwise.plans.rating_history import rating_history as ratings_by_month
+from stintwise.plans.roster_units import best_roster_units as best_units
 from stintwise.sources.league import TABLES, ingest_league_files, read_league, write_report
 from stintwise.sources.schemas import ACTION_KEY
 
@@ -408,3 +410,30 @@ def role_rapm_ratings(spark, path):
     ratings, roles = ST.role_rapm_ratings(_run(spark, path), _events(spark, path))
     write_report(roles, output_dir(spark, "roles"))
     return ratings
+
+
+def season_box_ratings(spark, path):
+    """A rating of every player's season from recorded events; what each event is worth
+    goes to a report table."""
+    t = _tables(spark, path, ("actions", "games"))
+    by_season = ST.player_events(t["actions"], t["games"], ["season_id", "team_id"])
+    teams = T.team_season_ratings(_enriched(spark, path))
+    ratings, worth = ST.season_box_ratings(_run(spark, path), _events(spark, path), by_season, teams)
+    write_report(worth, output_dir(spark, "event_worth"))
+    return ratings
+
+
+# --- rosters, months and penalties --------------------------------------------------------
+
+
+def best_roster_units(spark, path):
+    return best_units(_run(spark, path))
+
+
+def rating_history(spark, path):
+    return ratings_by_month(_run(spark, path), _tables(spark, path, ("games",))["games"])
+
+
+def generalised_validation_curve(spark, path):
+    run = _run(spark, path)
+    return R.generalised_validation_curve(spark, run.net_rows(), moments=run.net_moments())

@@ -302,20 +302,26 @@ def metric_pair_counts(
     return cells.groupBy("metric_a", "metric_b", "bin_a", "bin_b").agg(F.count(F.lit(1)).alias("players"))
 
 
-def lineup_fit(run: LeagueRun, lam: float = R.DEFAULT_PENALTY) -> DataFrame:
-    """Net rating of every five-player unit against what its players' and its
-    opponents' ratings lead one to expect; both sides of a stint count."""
+def unit_sides(run: LeagueRun, lam: float = R.DEFAULT_PENALTY) -> DataFrame:
+    """Both sides of every stint of the net model: the five-player unit, its net rating
+    (label), what the ratings of all ten players lead one to expect, and the weight."""
     intercept = R.ridge_coefficients(run.net_moments(), lam).attrs["intercept"]
     known = add_player_effects(run.net_rows(), run.rapm(lam), ["RAPM"]).withColumn("expected", F.col("RAPM") + F.lit(intercept))
     sides = [
         F.struct(sorted_unit(slots).alias("unit"), (sign * F.col("label")).alias("label"), (sign * F.col("expected")).alias("expected"), "weight")
         for slots, sign in ((SLOTS[:5], F.lit(1.0)), (SLOTS[5:], F.lit(-1.0)))
     ]
+    return known.select(F.inline(F.array(*sides)))
+
+
+def lineup_fit(run: LeagueRun, lam: float = R.DEFAULT_PENALTY) -> DataFrame:
+    """Net rating of every five-player unit against what its players' and its
+    opponents' ratings lead one to expect; both sides of a stint count."""
 
     def mean(column: str):
         return F.sum(F.col(column) * F.col("weight")) / F.sum("weight")
 
-    return known.select(F.inline(F.array(*sides))).groupBy("unit").agg(
+    return unit_sides(run, lam).groupBy("unit").agg(
         F.count(F.lit(1)).alias("stints"),
         F.sum("weight").alias("possessions"),
         mean("label").alias("net_rating"),
