@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stintwise.llm.common_keys import join_counted
-from stintwise.llm.storage import stored
+from stintwise.llm.storage import given_back, set_aside, stored
 
 
 def _lines(text: Column) -> Column:
@@ -47,7 +47,7 @@ def remove_repeated_lines(docs: DataFrame, long_line: int = 60) -> DataFrame:
     Rows that share a doc_id and text are one document and keep or lose the same lines.
     NULL and empty texts stay as they are; a text may end up empty.  Other columns pass through.
     """
-    docs = docs.withColumn("row_id", F.xxhash64("doc_id", "text"))
+    columns, docs = docs.columns, set_aside(docs)
     found = stored(_fingerprints(docs, long_line))
     spot = F.struct("doc_id", "row_id", "place")
     firsts = found.groupBy("gram").agg(F.min(spot).alias("spot"), F.count(F.lit(1)).alias("times")).where("times > 1")
@@ -57,9 +57,5 @@ def remove_repeated_lines(docs: DataFrame, long_line: int = 60) -> DataFrame:
     lines = _lines(F.col("text"))
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "gone")
     text = F.transform(F.array(lines), lambda all_lines: F.array_join(F.transform(kept, lambda at: F.get(all_lines, at)), "\n"))
-    return (
-        docs.join(gone, "row_id", "left")
-        .withColumn("text", F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.get(text, F.lit(0))))
-        .withColumn("removed_lines", F.coalesce(F.size("gone"), F.lit(0)))
-        .drop("row_id", "gone")
-    )
+    shorter = F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.get(text, F.lit(0)))
+    return docs.join(gone, "row_id", "left").select(given_back(columns, text=shorter, removed_lines=F.coalesce(F.size("gone"), F.lit(0))))

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stintwise.llm.common_keys import join_counted
+from stintwise.llm.storage import given_back, set_aside
 from stintwise.llm.text_arrays import BETWEEN_SPACES, LOWER, run_hashes, text_slices, word_edges, word_hashes
 
 _STOPS = np.zeros(256, bool)
@@ -83,7 +84,7 @@ def remove_repeated_passages(docs: DataFrame, sentences: int = 2) -> DataFrame:
     share a doc_id are one document, of which each row keeps its text; rows without doc_id
     and NULL or empty texts stay as they are.  Other columns pass through.
     """
-    docs = docs.withColumn("row_id", F.xxhash64("doc_id", "text"))
+    columns, docs = docs.columns, set_aside(docs)
     runs = _hashed_runs(docs.withColumn("doc_id", F.col("doc_id").cast("long")).where("doc_id IS NOT NULL"), sentences)
     holders = runs.groupBy("run").agg(F.min("doc_id").alias("holder"), F.max("doc_id").alias("other"), F.count(F.lit(1)).alias("times"))
     marked = join_counted(runs, holders.where("holder < other"), "run", "holder").where("again OR doc_id > holder")
@@ -110,4 +111,4 @@ def remove_repeated_passages(docs: DataFrame, sentences: int = 2) -> DataFrame:
         return pa.StructArray.from_arrays([pa.array(out, pa.string()), pa.array(removed, pa.int32())], ["text", "removed"])
 
     found = docs.join(cuts, "row_id", "left").withColumn("done", cut("text", "cut_from", "cut_to"))
-    return found.withColumn("text", F.col("done.text")).withColumn("removed_sentences", F.col("done.removed")).drop("row_id", "cut_from", "cut_to", "done")
+    return found.select(given_back(columns, text=F.col("done.text"), removed_sentences=F.col("done.removed")))
