@@ -32,16 +32,22 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     return cut.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
+def _rows_in(docs: DataFrame, rows: DataFrame, how: str) -> DataFrame:
+    """Semi or anti join of the documents with row_id, the hash of doc_id and text."""
+    return docs.join(rows, F.xxhash64(docs["doc_id"], docs["text"]) == rows["row_id"], how)
+
+
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of every group of near-duplicates."""
-    kept = near_duplicates(docs).where("kept").select("row_id")
-    return docs.withColumn("row_id", F.xxhash64("doc_id", "text")).join(kept, "row_id", "left_semi").select(docs.columns)
+    """The first document of every group of near-duplicates, once if it was delivered repeatedly."""
+    kept = stored(near_duplicates(docs).where("kept").groupBy("row_id").agg(F.count(F.lit(1)).alias("times")))
+    repeated = _rows_in(docs, kept.where("times > 1").select("row_id"), "left_semi")
+    return _rows_in(docs, kept.where("times = 1").select("row_id"), "left_semi").union(repeated.dropDuplicates(["doc_id", "text"]))
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without any benchmark passage."""
-    found = find_contamination(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")).where(F.size("hits") > 0).select("row_id")
-    return docs.withColumn("row_id", F.xxhash64("doc_id", "text")).join(found, "row_id", "left_anti").select(docs.columns)
+    found = find_contamination(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")).where(F.size("hits") > 0)
+    return _rows_in(docs, found.select("row_id"), "left_anti")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
