@@ -328,9 +328,8 @@ def incremental_stint_totals(spark, path):
     """Stream the action files in file order and keep net stint totals current."""
     from stintwise.streaming.stints import incremental_stint_totals as run_stream
 
-    games = _tables(spark, path, ("games",))["games"]
-    source = os.path.join(path, "actions.parquet*")
-    return run_stream(spark, source, games, output_dir(spark, "incremental_stints"))
+    actions, games = (os.path.join(path, f"{table}.parquet*") for table in ("actions", "games"))
+    return run_stream(spark, actions, games, output_dir(spark, "incremental_stints"))
 
 
 # --- tuned fits ------------------------------------------------------------------------
