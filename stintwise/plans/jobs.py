@@ -30,7 +30,7 @@ from stintwise.plans import reliability as REL
 from stintwise.plans import reports as REP
 from stintwise.plans.rating_history import rating_history as ratings_by_month
 from stintwise.plans.roster_units import best_roster_units as best_units
-from stintwise.sources.league import TABLES, ingest_league_files, read_league, write_report
+from stintwise.sources.league import TABLES, ingest_league_files, read_league, store_by_game, write_report
 from stintwise.sources.schemas import ACTION_KEY
 
 
@@ -422,6 +422,12 @@ def season_box_ratings(spark, path):
     return ratings
 
 
+def net_stints_from_game_store(spark, path, buckets: int = 16):
+    """Net stints from actions and games that are stored bucketed by game first."""
+    stored = store_by_game(_tables(spark, path, ("actions", "games")), f"league_{uuid.uuid4().hex}", buckets)
+    return S.net_stints(A.enrich(stored["actions"], stored["games"]))
+
+
 # --- rosters, months and penalties --------------------------------------------------------
 
 

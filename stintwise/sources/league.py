@@ -126,6 +126,22 @@ def load_season_folder(spark: SparkSession, folder: str, target: str) -> DataFra
     )
 
 
+def store_by_game(tables: dict[str, DataFrame], prefix: str, buckets: int = 200) -> dict[str, DataFrame]:
+    """Store tables that have the game key as catalogue tables `<prefix>_<table>`, bucketed by game.
+
+    All rows of a game then lie in one bucket of each table, so de-duplication, joins and
+    per-game windows over them need no shuffle, however often they run.  Choose `buckets` so
+    that one holds a task's worth of rows.  Returns the stored tables; they are found again
+    by name.  An existing table is not replaced."""
+    stored = {}
+    for name, df in tables.items():
+        # One file per bucket: the rows are dealt to the buckets' tasks before they are written.
+        by_game = df.repartition(buckets, *GAME_KEY)
+        by_game.write.bucketBy(buckets, *GAME_KEY).sortBy(*GAME_KEY).saveAsTable(f"{prefix}_{name}")
+        stored[name] = df.sparkSession.table(f"{prefix}_{name}")
+    return stored
+
+
 def write_report(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> DataFrame:
     """Write a result table to a new path and return it read back.
 

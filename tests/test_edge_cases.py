@@ -83,6 +83,17 @@ def test_net_stints(spark):
     assert rows.count() == 1 and conflicts.count() == 0
 
 
+def test_a_player_on_both_sides_keeps_a_stint_out_of_the_model(spark):
+    log = GameLog()  # made up: A is listed for both teams in the first lineup
+    for away in ("AEF", "DEF"):
+        for side in ("home", "away") * 3:
+            log.add("ABC", away, "2FGM", side, points=2)
+    t = tables(spark, [log])
+    rows, conflicts = net_model_split(net_stints(enrich(t["actions"], t["games"])))
+    assert [(r["a1"], r["weight"]) for r in rows.collect()] == [("D", 3.0)]
+    assert [(r["a1"], r["both_sides"], r["possessions"]) for r in conflicts.collect()] == [("A", ["A"], 3.0)]
+
+
 def test_context_and_side_observations(spark):
     t = tables(spark, [game_log()])
     obs = side_observations(context_stints(enrich(t["actions"], t["games"])))

@@ -1,5 +1,6 @@
 """Reports built on the impact table, each against a brute-force pandas version."""
 
+import dataclasses
 import math
 
 import numpy as np
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from stintwise.functions.formatting import number_text, percent_text
 from stintwise.operators.design import design_matrix_wide
+from stintwise.operators.players import qualified_player_rates
 from stintwise.plans import reports
 from stintwise.sources.league import read_league
 from tests.conftest import data_dir
@@ -120,8 +122,9 @@ def test_display_strings(spark):
 
 
 def test_export_strings_follow_the_leaderboards(run):
-    got = reports.leaderboard_export_strings(run).toPandas()
-    net = reports.impact_leaderboard(run).toPandas()
+    got = reports.leaderboard_export_strings(run, min_minutes=20.0).toPandas()
+    net = reports.impact_leaderboard(run, min_minutes=20.0).toPandas()
+    assert len(net) == 10 and len(got) == 20
     mine = got[got["board"] == "net"].set_index("rank")
     assert sorted(mine.index) == sorted(net["rank"])
     for _, r in net.iterrows():
@@ -162,3 +165,19 @@ def test_lineup_fit_shares_out_every_stint_twice(run):
     assert got["possessions"].sum() == pytest.approx(2 * rows[0]) and got["stints"].sum() == 2 * rows[1]
     assert (got["net_rating"] - got["expected"]).tolist() == pytest.approx(got["fit"].tolist())
     assert (got["net_rating"] * got["possessions"]).sum() == pytest.approx(0, abs=1e-4 * rows[0])
+
+
+def test_a_traded_player_fills_two_places(run):
+    best, second = reports.impact_leaderboard(run, min_minutes=20.0, k=2).collect()
+    ids = reports.impact_results(run).where("MIN >= 20").limit(1).first()
+    latest = run.rosters.where(F.col("player_id") == ids["player_id"]).orderBy(F.desc("season_id")).limit(1)
+    traded = dataclasses.replace(run, rosters=run.rosters.unionByName(latest.withColumn("team_id", F.lit("zzz"))))
+    board = reports.impact_leaderboard(traded, min_minutes=20.0, k=3).collect()
+    assert [row["RAPM"] for row in board] == [best["RAPM"], best["RAPM"], second["RAPM"]]
+
+
+def test_rates_of_players_above_the_threshold(spark):
+    rows = [("a", 4, 3, 1, 100.0, 10), ("b", 4, 2, 2, 99.9, 10), ("c", 0, 0, 0, 200.0, 5), ("d", 2, 0, 2, None, 1)]
+    profile = spark.createDataFrame(rows, "player_id string, GAMES long, W long, L long, MIN double, PM long")
+    got = qualified_player_rates(profile, min_minutes=100.0).sort("player_id").collect()
+    assert [tuple(row) for row in got] == [("a", 4, 100.0, 0.75, 25.0, 2.5), ("c", 0, 200.0, None, None, None)]

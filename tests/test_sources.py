@@ -2,10 +2,24 @@
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import functions as F
 
-from stintwise.sources.league import ingest_league_files, load_season_folder, read_league_folder, read_table, union_seasons, write_report
+from stintwise.operators.actions import enrich
+from stintwise.operators.stints import net_stints
+from stintwise.sources.league import (
+    ingest_league_files,
+    load_season_folder,
+    read_league,
+    read_league_folder,
+    read_table,
+    store_by_game,
+    union_seasons,
+    write_report,
+)
+from tests.compare import assert_same_rows
+from tests.conftest import data_dir
 from tests.league_builder import GameLog, frames
 
 
@@ -95,3 +109,18 @@ def test_write_report_never_replaces(spark):
         raise AssertionError("an existing report was replaced")
     except Exception as error:
         assert "already exists" in str(error).lower() or "exist" in str(error).lower()
+
+
+def test_tables_stored_by_game_need_no_shuffle_within_games(spark):
+    tables = read_league(spark, data_dir("sf0.001"), ["actions", "games"])
+    stored = store_by_game(tables, f"test_{uuid.uuid4().hex}", buckets=4)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        stints = net_stints(enrich(stored["actions"], stored["games"]))
+        plan = stints._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    exchanges = [line for line in plan.splitlines() if "Exchange" in line]
+    assert len(exchanges) == 1 and "hashpartitioning(h1" in exchanges[0]
+    assert_same_rows(stints.toPandas(), net_stints(enrich(tables["actions"], tables["games"])).toPandas())

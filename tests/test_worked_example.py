@@ -7,7 +7,7 @@ import pytest
 from stintwise.models import ratings as R
 from stintwise.operators.actions import enrich
 from stintwise.operators.design import net_model_rows
-from stintwise.operators.players import on_court_net_ratings, on_court_totals
+from stintwise.operators.players import on_court_net_ratings, on_court_totals, on_off_impact
 from stintwise.operators.stints import net_stints
 from tests.league_builder import frames, worked_example_log
 
@@ -48,6 +48,16 @@ def test_player_totals(example):
     assert math.isclose(totals["A"]["MIN"], 250 / 60)
 
 
+def test_impact_compares_with_the_team_without_the_player(example):
+    _, e = example
+    got = {r["player_id"]: (r["on_possessions"], r["off_possessions"], r["IMPACT"]) for r in on_off_impact(e).collect()}
+    # B misses the stint that H loses 0-3 and plays the two it wins 2-0 and 6-0.
+    expected = {"B": (15, 10, 160 / 3 + 30), "G": (10, 15, -30 - 160 / 3), "F": (5, 20, -25.0), "J": (20, 5, 25.0)}
+    for player, values in expected.items():
+        assert got[player] == pytest.approx(values)
+    assert all(got[player] == (25, 0, None) for player in "ACDE")
+
+
 @pytest.mark.parametrize(
     "lam, intercept, b, f",
     [(10.0, 8.429213, 39.048455, 6.268494), (100.0, 17.125464, 18.674534, -1.433951)],
