@@ -77,6 +77,10 @@ class Codec:
             self.db.execute(f"CREATE TABLE {name} AS FROM given")
             self.db.unregister("given")
 
+    def forget(self) -> None:
+        """Drop the words merged so far, whose memory the next stage's tasks may need."""
+        self.words, self.after_space, self.returned = {}, {}, set()
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Packed token ids of each text."""
         if len(self.after_space) > self.remembered:
@@ -179,7 +183,7 @@ class Codec:
 
 @lru_cache(maxsize=2)
 def _codec(vocabulary: bytes, pattern: str) -> Codec:
-    """One codec per worker process and vocabulary, kept from task to task."""
+    """One codec per worker process and vocabulary; its tables are kept from task to task."""
     return Codec(read_ranks(vocabulary), pattern)
 
 
@@ -216,6 +220,7 @@ def encode_texts(docs: DataFrame, vocabulary_path: str, pattern: str = SPLIT_PAT
                 ids = codec.encode(part.column(place).fill_null("").to_pylist())
                 new = [pa.array(column, pa.binary()) for column in ([ids, codec.decode(ids)] if decoded else [ids])]
                 yield pa.RecordBatch.from_arrays([*part.columns, *new], names=schema.names)
+        codec.forget()
 
     return docs.mapInArrow(encode, schema).withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("long"))
 

@@ -57,8 +57,12 @@ def fit(texts: list[pa.Array], labels: np.ndarray, features: Features, how: Trai
             bounds = np.searchsorted(of, np.arange(count + 1))
             found = _short(found)
             rows += [np.unique(found[a:b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-    names, counts = np.unique(np.concatenate([*rows, np.zeros(0, np.uint32)]), return_counts=True)
-    names = names[counts >= how.min_documents]
+    # Sorted in place, a feature of enough texts equals the one so many places further on.
+    found = np.concatenate([*rows, np.zeros(0, np.uint32)])
+    found.sort()
+    last = max(len(found) - how.min_documents + 1, 0)
+    names = np.unique(found[:last][found[:last] == found[how.min_documents - 1 :][:last]])
+    del found
     index = []
     for found in rows:
         at = np.searchsorted(names, found)
