@@ -77,10 +77,6 @@ class Codec:
             self.db.execute(f"CREATE TABLE {name} AS FROM given")
             self.db.unregister("given")
 
-    def forget(self) -> None:
-        """Drop the words merged so far, whose memory the next stage's tasks may need."""
-        self.words, self.after_space, self.returned = {}, {}, set()
-
     def encode(self, texts: list[str]) -> list[bytes]:
         """Packed token ids of each text."""
         if len(self.after_space) > self.remembered:
@@ -212,7 +208,8 @@ def encode_texts(docs: DataFrame, vocabulary_path: str, pattern: str = SPLIT_PAT
     schema = StructType([*docs.schema.fields, *(StructField(name, BinaryType()) for name in added)])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _codec(given.value, pattern)
+        # Built anew for each task: a worker kept for later stages then holds none of its memory.
+        codec = Codec(read_ranks(given.value), pattern)
         for batch in batches:
             # Small batches go out at once, so that a task never holds many texts' ids.
             for start, length in _slices(batch.column(place)):
@@ -220,7 +217,9 @@ def encode_texts(docs: DataFrame, vocabulary_path: str, pattern: str = SPLIT_PAT
                 ids = codec.encode(part.column(place).fill_null("").to_pylist())
                 new = [pa.array(column, pa.binary()) for column in ([ids, codec.decode(ids)] if decoded else [ids])]
                 yield pa.RecordBatch.from_arrays([*part.columns, *new], names=schema.names)
-        codec.forget()
+        codec.db.close()
+        del codec
+        pa.default_memory_pool().release_unused()
 
     return docs.mapInArrow(encode, schema).withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("long"))
 
