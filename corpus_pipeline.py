@@ -47,7 +47,8 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without any benchmark passage."""
     found = find_contamination(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")).where(F.size("hits") > 0)
-    return _rows_in(docs, found.select("row_id"), "left_anti")
+    # Stored first, so that Spark knows how few they are and need not shuffle the documents.
+    return _rows_in(docs, stored(found.select("row_id")), "left_anti")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
