@@ -1,15 +1,15 @@
 """Benchmark texts inside training documents, found with a positional inverted index.
 
-The index lists where each word of the benchmark stands in the documents.  Every
-window of an item is looked up by its rarest word; the place of that word, less its
-offset in the item, says where the item would begin.  Only at those places are the
-words themselves compared, so frequent words cost nothing but their index entries.
+The index lists where each word of the benchmark stands in the documents.  A phrase is
+looked up by its rarest word; the place of that word, less its offset in the phrase, says
+where the phrase would begin.  The lists of the other words, moved by their own offsets,
+are intersected with these places, the second rarest word first, so that the long lists
+of frequent words meet only what the rare ones left.  Every step joins on document, place
+and word together: neither a long document nor a frequent word fills a task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,67 +35,86 @@ def index_words(docs: DataFrame, terms: DataFrame) -> DataFrame:
     return placed.select("doc_id", "row_id", "place", F.xxhash64("word").alias("term")).join(terms, "term", "left_semi")
 
 
-def _rarest_words(items: DataFrame, postings: DataFrame) -> DataFrame:
-    """For every window of every item the word with the fewest postings: item_key, offset, term."""
-    places = items.select("item_key", "span", F.size("item").alias("length"), F.posexplode("item").alias("offset", "word"))
+def item_phrases(benchmark: DataFrame, window: int) -> DataFrame:
+    """Every run of `window` words of an item, or all words of a shorter one: item_id, phrase_id, terms."""
+    items = benchmark.select("item_id", F.transform(words_of(F.col("text")), lambda word: F.xxhash64(word)).alias("item"))
+    starts = F.sequence(F.lit(1), F.greatest(F.size("item") - window + 1, F.lit(1)))
+    phrases = items.where(F.size("item") > 0).select("item_id", F.explode(F.transform(starts, lambda at: F.slice("item", at, window))).alias("terms"))
+    return phrases.select("item_id", F.xxhash64("terms").alias("phrase_id"), "terms").distinct()
+
+
+def _by_rarity(phrases: DataFrame, postings: DataFrame) -> DataFrame:
+    """phrase_id and `words`, the rarest first, of phrases whose words all have postings."""
     counts = postings.groupBy("term").agg(F.count(F.lit(1)).alias("found"))
-    first = F.greatest(F.col("offset") - F.col("span") + 1, F.lit(0))
-    last = F.least(F.col("offset"), F.col("length") - F.col("span"))
-    least = F.min(F.struct(F.coalesce("found", F.lit(0)), "offset", "term")).alias("least")
-    found = places.withColumn("term", F.xxhash64("word")).join(counts, "term", "left")
-    windows = found.withColumn("start", F.explode(F.sequence(first, last))).groupBy("item_key", "start").agg(least)
-    return windows.select("item_key", "least.offset", "least.term").distinct()
+    words = phrases.dropDuplicates(["phrase_id"]).select("phrase_id", F.posexplode("terms").alias("offset", "term"))
+    word = F.struct(F.coalesce("found", F.lit(0)).alias("found"), "offset", "term")
+    ranked = words.join(counts, "term", "left").groupBy("phrase_id").agg(F.sort_array(F.collect_list(word)).alias("words"))
+    return ranked.where(F.col("words")[0]["found"] > 0)
 
 
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """`use(value)` with `value` computed a single time, however often `use` or a loop in it reads it."""
-    return F.get(F.transform(F.array(value), use), F.lit(0))
+def _around(place: Column, slack: int) -> Column:
+    return F.explode(F.sequence(place - slack, place + slack)) if slack else place
 
 
-def _hits(words: Column, candidate: Column) -> Column:
-    """Places of `words` inside a window of the candidate's item that stands there word for word."""
-    shift, span, item = candidate["shift"], candidate["span"], candidate["item"]
-    equal = F.transform(item, lambda word, offset: F.get(words, offset + shift).eqNullSafe(word))
-    starts = F.sequence(F.lit(0), F.size(item) - span)
-    whole = _once(equal, lambda same: F.filter(starts, lambda start: ~F.array_contains(F.slice(same, start + 1, span), False)))
-    return F.flatten(F.transform(whole, lambda start: F.sequence(start + shift, start + shift + span - 1)))
+def match_phrases(postings: DataFrame, phrases: DataFrame, slack: int = 0) -> DataFrame:
+    """Where `phrases` (phrase_id, terms) stand in the indexed rows: row_id, phrase_id, begin, n_words, exact.
+
+    In an exact match each word has its place.  The others are proximity matches: seen from
+    the phrase's rarest word (the first of equally rare ones), no word is more than `slack` places off, so that a few words
+    may be missing between, added or swapped.  Equal words may share one place there.
+    """
+    ranked = stored(_by_rarity(phrases, postings))
+    postings = postings.select("row_id", "place", "term")
+    rarest, second = F.col("words")[0], F.get("words", F.least(F.size("words"), F.lit(2)) - 1)
+
+    lookup = ranked.select("phrase_id", rarest["term"].alias("term"), rarest["offset"].alias("offset"), second["offset"].alias("next_offset"), second["term"].alias("next_term"))
+    begins = postings.join(lookup, "term").withColumn("begin", F.col("place") - F.col("offset"))
+    expected = begins.select("row_id", "phrase_id", "begin", F.col("next_term").alias("term"), _around(F.col("begin") + F.col("next_offset"), slack).alias("place"))
+    seconds = postings.join(ranked.select(second["term"].alias("term")).distinct(), "term", "left_semi")
+    left = stored(expected.join(seconds, ["row_id", "place", "term"], "left_semi").select("row_id", "phrase_id", "begin").distinct())
 
+    words = left.join(ranked, "phrase_id").select("row_id", "phrase_id", "begin", F.size("words").alias("n_words"), F.inline("words"))
+    due = F.col("begin") + F.col("offset")
+    words = words.select("row_id", "phrase_id", "begin", "n_words", "offset", "term", due.alias("due"), _around(due, slack).alias("place"))
+    met = words.join(postings, ["row_id", "place", "term"], "left_semi").groupBy("row_id", "phrase_id", "begin", "n_words")
+    met = met.agg(F.count_if(F.col("place") == F.col("due")).alias("in_place"), F.size(F.collect_set("offset")).alias("near"))
+    return met.where("near = n_words").select("row_id", "phrase_id", "begin", "n_words", (F.col("in_place") == F.col("n_words")).alias("exact"))
 
-def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
-    """One row per row of `docs`: doc_id, row_id, n_words, hits and item_ids.
 
-    `docs` has doc_id and text, `benchmark` item_id and text.  An item's windows are its
+def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10, slack: int = 0) -> DataFrame:
+    """One row per row of `docs`: doc_id, row_id, n_words, hits, item_ids and near_item_ids.
+
+    `docs` has doc_id and text, `benchmark` item_id and text.  An item's phrases are its
     runs of `window` words, or all words of a shorter item.  `hits` are the places (from
-    0) of document words inside an occurrence of a window, `item_ids` the items that have
-    one there; row_id is the hash of doc_id and text.  NULL and empty texts have no words
-    and match nothing; repeated rows are reported once each; an item without an id adds
-    to the hits alone.  Other columns are not read.
+    0) of document words inside an exact match of a phrase, `item_ids` the items that have
+    one there, and `near_item_ids` those with an exact or a proximity match (see
+    `match_phrases`).  row_id is the hash of doc_id and text.  NULL and empty texts have no
+    words and match nothing; repeated rows are reported once each; an item without an id
+    adds to the hits alone.  Other columns are not read.  Words are compared by 64-bit hash.
     """
     docs = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_id"))
-    items = benchmark.select("item_id", words_of(F.col("text")).alias("item")).where(F.size("item") > 0).distinct()
-    items = stored(items.select("*", F.least(F.size("item"), F.lit(window)).alias("span"), F.xxhash64("item_id", "item").alias("item_key")))
-
+    phrases = stored(item_phrases(benchmark, window))
     end = F.xxhash64(F.lit(""))
-    terms = items.select(F.explode(F.array_append("item", F.lit(""))).alias("word")).select(F.xxhash64("word").alias("term"))
-    terms = terms.union(docs.sparkSession.range(1).select(end)).distinct()
+    terms = phrases.select(F.explode("terms").alias("term")).union(docs.sparkSession.range(1).select(end)).distinct()
     postings = stored(index_words(docs, terms))
 
-    # Where an item would begin, if the rarest word of one of its windows belongs to it.
-    begins = postings.join(_rarest_words(items, postings), "term")
-    begins = begins.select("row_id", "item_key", (F.col("place") - F.col("offset")).alias("shift")).distinct()
-    candidate = F.struct("item_id", "item", "span", "shift")
-    candidates = begins.join(items, "item_key").groupBy("row_id").agg(F.collect_list(candidate).alias("candidates"))
-
-    def confirm(words: Column) -> Column:
-        return F.transform("candidates", lambda c: F.struct(c["item_id"].alias("item_id"), _hits(words, c).alias("hits")))
-
-    found = docs.join(candidates, "row_id").select("row_id", _once(words_of(F.col("text")), confirm).alias("found"))
-    found = found.select("row_id", F.filter("found", lambda f: F.size(f["hits"]) > 0).alias("found")).where(F.size("found") > 0)
-    found = found.select("row_id", F.array_distinct(F.flatten("found.hits")).alias("hits"), F.array_compact(F.array_distinct("found.item_id")).alias("item_ids"))
-    found = found.dropDuplicates(["row_id"])
+    matches = match_phrases(postings, phrases.select("phrase_id", "terms"), slack)
+    matches = matches.join(phrases.select("phrase_id", "item_id"), "phrase_id")
+    exact = F.col("exact")
+    found = matches.groupBy("row_id").agg(
+        F.collect_set(F.when(exact, F.struct("begin", "n_words"))).alias("places"),
+        F.collect_set(F.when(exact, F.col("item_id"))).alias("item_ids"),
+        F.collect_set("item_id").alias("near_item_ids"),
+    )
+    hits = F.array_distinct(F.flatten(F.transform("places", lambda p: F.sequence(p["begin"], p["begin"] + p["n_words"] - 1))))
 
     lengths = postings.where(F.col("term") == end).select("doc_id", "row_id", F.col("place").cast("long").alias("n_words"))
     none = F.array()
-    return lengths.join(found, "row_id", "left").select(
-        "doc_id", "row_id", "n_words", F.coalesce("hits", none.cast("array<int>")).alias("hits"), F.coalesce("item_ids", none).alias("item_ids")
+    return lengths.join(found.withColumn("hits", hits), "row_id", "left").select(
+        "doc_id",
+        "row_id",
+        "n_words",
+        F.coalesce("hits", none.cast("array<int>")).alias("hits"),
+        F.coalesce("item_ids", none).alias("item_ids"),
+        F.coalesce("near_item_ids", none).alias("near_item_ids"),
     )

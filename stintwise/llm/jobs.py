@@ -74,8 +74,9 @@ def tokenize_documents(spark: SparkSession, folder: str, vocabulary: str | None
 
 
 def find_benchmark_texts(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words of every document lie in passages of which benchmark items."""
-    found = find_contamination(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    """How many words of every document lie in passages of which benchmark items, and which
+    items it has with words moved by up to two places."""
+    found = find_contamination(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), slack=2)
     names = F.array_join(F.array_sort(F.col("item_ids").cast("array<string>")), ",")
     return found.select(
         "doc_id",
@@ -84,6 +85,7 @@ def find_benchmark_texts(spark: SparkSession, folder: str) -> DataFrame:
         F.size("item_ids").cast("long").alias("n_items"),
         F.sha2(names.cast("binary"), 256).alias("items_sha256"),
         (F.size("hits") > 0).alias("contaminated"),
+        F.sort_array("near_item_ids").alias("near_item_ids"),
     )
 
 

@@ -106,6 +106,37 @@ def test_contamination_matches_a_scan_of_all_windows(spark):
     assert got[3].n_words == got[4].n_words == 0 and not got[8].hits
 
 
+def test_proximity_matches_equal_a_scan_of_all_places(spark):
+    """Phrases with words added, missing, repeated and replaced."""
+    rng = random.Random(5)
+    items = [prose(i, 14).split() for i in range(6)] + [["the", "cat", "the"], ["cat"], ["absent", "cat"]]
+    texts = []
+    for _ in range(80):
+        words = list(rng.choice(items[:7]))
+        for _ in range(rng.randint(0, 3)):
+            at = rng.randrange(len(words))
+            words[at : at + 1] = rng.choice([[], [words[at], "new"], [words[at - 1]], ["cat", "the"]])
+            words = words or ["the"]
+        texts.append(" ".join([*prose(rng.random(), 3).split(), *words, "the", "cat"]))
+    texts += [texts[0], "cat", "the the cat"]
+    counts = Counter(word for text in texts for word in text.split())
+
+    def matches(words, phrase, slack):
+        anchor = min(range(len(phrase)), key=lambda offset: (counts[phrase[offset]], offset))
+        begins = [at - anchor for at, word in enumerate(words) if word == phrase[anchor]]
+        return any(all(word in words[max(begin + i - slack, 0) : max(begin + i + slack + 1, 0)] for i, word in enumerate(phrase)) for begin in begins)
+
+    benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string")
+    got = {row.doc_id: row for row in find_contamination(documents(spark, texts), benchmark, slack=2).collect()}
+    only_near = 0
+    for doc, text in enumerate(texts):
+        for slack, found in ((0, got[doc].item_ids), (2, got[doc].near_item_ids)):
+            expected = {i for i, item in enumerate(items) for at in range(max(len(item) - 9, 1)) if matches(text.split(), item[at : at + 10], slack)}
+            assert set(found) == expected
+        only_near += len(got[doc].near_item_ids) > len(got[doc].item_ids)
+    assert only_near > 10
+
+
 def test_repeated_lines_go_from_the_later_document(spark):
     texts = ["a\nb\nc\nd\ne", "x\nb\nc\nd\ny", "only\nhere", *ODD]
     got = {row.doc_id: row for row in remove_repeated_lines(documents(spark, texts)).collect()}

@@ -90,4 +90,5 @@ def test_benchmark_job_names_the_items(spark, tmp_path):
     documents(spark, [(1, f"x {first} y. Few-words"), (2, "few other words"), (3, None)]).write.parquet(f"{tmp_path}/documents.parquet")
     rows = sorted(map(tuple, jobs.find_benchmark_texts(spark, str(tmp_path)).collect()))
     nothing = hashlib.sha256(b"").hexdigest()
-    assert rows == [(1, 16, 14, 2, hashlib.sha256(b"a,b").hexdigest(), True), (2, 3, 0, 0, nothing, False), (3, 0, 0, 0, nothing, False)]
+    both = hashlib.sha256(b"a,b").hexdigest()
+    assert rows == [(1, 16, 14, 2, both, True, ["a", "b"]), (2, 3, 0, 0, nothing, False, ["a"]), (3, 0, 0, 0, nothing, False, [])]
