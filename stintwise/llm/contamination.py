@@ -68,10 +68,12 @@ def match_phrases(postings: DataFrame, phrases: DataFrame, slack: int = 0) -> Da
     rarest, second = F.col("words")[0], F.get("words", F.least(F.size("words"), F.lit(2)) - 1)
 
     lookup = ranked.select("phrase_id", rarest["term"].alias("term"), rarest["offset"].alias("offset"), second["offset"].alias("next_offset"), second["term"].alias("next_term"))
-    begins = postings.join(lookup, "term").withColumn("begin", F.col("place") - F.col("offset"))
+    # A small table of its own, so that frequent words leave the index before anything is shuffled.
+    leads = stored(ranked.select(F.explode(F.array(rarest["term"], second["term"])).alias("term")).distinct())
+    leading = postings.join(leads, "term", "left_semi")
+    begins = leading.join(lookup, "term").withColumn("begin", F.col("place") - F.col("offset"))
     expected = begins.select("row_id", "phrase_id", "begin", F.col("next_term").alias("term"), _around(F.col("begin") + F.col("next_offset"), slack).alias("place"))
-    seconds = postings.join(ranked.select(second["term"].alias("term")).distinct(), "term", "left_semi")
-    left = stored(expected.join(seconds, ["row_id", "place", "term"], "left_semi").select("row_id", "phrase_id", "begin").distinct())
+    left = stored(expected.join(leading, ["row_id", "place", "term"], "left_semi").select("row_id", "phrase_id", "begin").distinct())
 
     words = left.join(ranked, "phrase_id").select("row_id", "phrase_id", "begin", F.size("words").alias("n_words"), F.inline("words"))
     due = F.col("begin") + F.col("offset")
