@@ -30,7 +30,7 @@ from stintwise.plans import reliability as REL
 from stintwise.plans import reports as REP
 from stintwise.plans.rating_history import rating_history as ratings_by_month
 from stintwise.plans.roster_units import best_roster_units as best_units
-from stintwise.sources.league import TABLES, ingest_league_files, read_league, store_by_game, write_report
+from stintwise.sources.league import TABLES, ingest_league_files, read_league, store_by_game, write_report, write_split
 from stintwise.sources.schemas import ACTION_KEY
 
 
@@ -250,12 +250,14 @@ def game_phase_summary(spark, path):
 
 
 def action_quarantine(spark, path):
-    """Every distinct action with its reason; the quarantined ones are also
-    written whole to their own table, so that they can be inspected and repaired."""
+    """Every distinct action with its reason.  The quarantined ones are written whole to
+    their own table, so that they can be inspected and repaired; of clean ones, which the
+    source still has, only the key is kept."""
     t = _tables(spark, path, ("actions", "games"))
     checked = Q.checked_actions(t["actions"], t["games"])
-    written = write_report(checked, output_dir(spark, "action_checks"))
-    write_report(written.where(F.col("reason").isNotNull()), output_dir(spark, "action_quarantine"))
+    clean, kept = F.col("reason").isNull(), {*ACTION_KEY, "reason", "repeats"}
+    checked = checked.select(*[name if name in kept else F.when(~clean, F.col(name)).alias(name) for name in checked.columns])
+    written = write_split(checked, output_dir(spark, "action_checks"), F.when(clean, "clean").otherwise("quarantine"))
     return written.select(*ACTION_KEY, "reason", "repeats")
 
 

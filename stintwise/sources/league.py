@@ -10,7 +10,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stintwise.sources.schemas import ACTION_KEY, GAME_KEY, SCHEMAS
@@ -156,6 +156,15 @@ def write_report(df: DataFrame, path: str, fmt: str = "parquet", partition_by: l
     return back.select(*df.columns)
 
 
+def write_split(df: DataFrame, path: str, table: Column, partition_by: list[str] | None = None) -> DataFrame:
+    """Write `df` to several tables in one pass: each row to ``<path>/table=<name>``, as `table` names it.
+
+    The input is computed once and each row stored once.  Returns all tables read back, with
+    the column `table`: a filter on it reads the files of that table alone, and finds no rows,
+    rather than no path, where nothing was written to it."""
+    return write_report(df.withColumn("table", table), path, partition_by=["table", *(partition_by or [])])
+
+
 def action_problems(actions: DataFrame, games: DataFrame) -> DataFrame:
     """Actions with the reason they fail validation, or NULL when valid.
 
@@ -189,10 +198,11 @@ def ingest_league_files(
     write the league tables.
 
     sources maps each table name to its list of files.  Tables are written
-    under ``target/<table>`` partitioned by season (teams have no season);
-    actions that fail validation go to ``target/actions_quarantine`` with a
-    reason.  Returns the valid actions, read back from the written table, with
-    exact repeated rows kept as delivered.
+    under ``target/<table>`` partitioned by season (teams have no season).
+    Actions are written in one pass to ``target/checked_actions``: valid ones to
+    ``table=actions``, the others with a reason to ``table=quarantine``.  Returns the
+    valid actions, read back from the written table, with exact repeated rows
+    kept as delivered.
     """
     tables = read_league_seasons(spark, sources, fmt, **options)
     for name in ["games", "boxscores", "rosters", "teams"]:
@@ -201,11 +211,8 @@ def ingest_league_files(
             write_report(tables[name], os.path.join(target, name), partition_by=part)
     games = spark.read.parquet(os.path.join(target, "games"))
     checked = action_problems(tables["actions"], games)
-    write_report(checked.where(F.col("reason").isNotNull()), os.path.join(target, "actions_quarantine"))
-    valid = write_report(
-        checked.where(F.col("reason").isNull()).drop("reason"),
-        os.path.join(target, "actions"),
-        partition_by=["season_id"],
-    )
+    table = F.when(F.col("reason").isNull(), "actions").otherwise("quarantine")
+    written = write_split(checked, os.path.join(target, "checked_actions"), table, partition_by=["season_id"])
+    valid = written.where(F.col("table") == "actions")
     cols = [f.name for f in SCHEMAS["actions"].fields]
     return valid.select(*[F.col(c).cast(SCHEMAS["actions"][c].dataType) for c in cols])

@@ -17,6 +17,7 @@ from stintwise.sources.league import (
     store_by_game,
     union_seasons,
     write_report,
+    write_split,
 )
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir
@@ -94,11 +95,31 @@ def test_ingest_quarantines_invalid_actions(spark):
     target = os.path.join(folder, "league")
     valid = ingest_league_files(spark, sources, target)
     assert valid.count() == 4
-    reasons = {r["reason"] for r in spark.read.parquet(os.path.join(target, "actions_quarantine")).collect()}
-    assert reasons == {"no_game", "null_type"}
+    tables = {name: spark.read.parquet(os.path.join(target, "checked_actions", f"table={name}")) for name in ("actions", "quarantine")}
+    assert sorted(r["reason"] for r in tables["quarantine"].collect()) == ["no_game", "null_type"]
+    assert tables["actions"].count() == valid.count() == 4
     assert spark.read.parquet(os.path.join(target, "games")).count() == 1
 
 
+def test_split_write_computes_its_input_once(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def counted(value):
+        seen.add(1)
+        return value * 10
+
+    rows = spark.range(9).select("id", counted("id").alias("x"))
+    parity = F.when(F.col("id") % 2 == 0, "even").otherwise("odd")
+    written = write_split(rows, os.path.join(folder, "split"), parity)
+    assert {r.x for r in written.where("table = 'odd'").collect()} == {10, 30, 50, 70}
+    assert spark.read.parquet(os.path.join(folder, "split", "table=even")).count() == 5
+    assert written.where("table = 'neither'").count() == 0 and seen.value == 9
+    nothing = write_split(rows.limit(0), os.path.join(folder, "empty"), parity)
+    assert nothing.where("table = 'odd'").count() == 0
+
+
 def test_write_report_never_replaces(spark):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     path = os.path.join(folder, "report")
