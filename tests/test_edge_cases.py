@@ -1,13 +1,17 @@
 """Edge cases of the action rules on one made-up playoff game, three a side."""
 
 import math
+import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from stintwise.models import ratings as R
 from stintwise.operators.actions import enrich, enrich_actions
 from stintwise.operators.design import net_model_split, two_sided_model_rows
 from stintwise.operators.stints import context_stints, net_stints, side_observations
+from stintwise.sources.league import read_league
+from tests.conftest import data_dir
 from tests.league_builder import GameLog, frames
 
 # n, period, clock, side, type, details, home_score, away_score, home, away
@@ -153,3 +157,16 @@ def test_game_phase_thresholds(spark, period, clock, margin, phase):
     t = frames(spark, g.rows, [g.game_row()])
     got = {r["action_number"]: r["game_phase"] for r in enrich_actions(t["actions"], t["games"]).collect()}
     assert got[2] == phase
+
+
+def test_actions_are_shuffled_by_game_only(spark):
+    from stintwise.operators.actions import ACTION_COLUMNS, actions_in_order, distinct_actions
+
+    t = read_league(spark, data_dir("sf0.001"), ("actions", "games"))
+    plan = net_stints(enrich(t["actions"], t["games"]))._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"Exchange hashpartitioning\([^)]*action_number", plan)
+    # Rows repeated and changed for this test.
+    some = t["actions"].where("action_number < 40")
+    repeated = some.unionByName(some.withColumn("h1", F.lit(None).cast("string"))).unionByName(some)
+    once = actions_in_order(repeated).select(ACTION_COLUMNS)
+    assert once.count() == distinct_actions(repeated).count() == once.distinct().count()
