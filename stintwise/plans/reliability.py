@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from stintwise.functions.lineage import reuse
 from stintwise.models.least_squares import smallest_least_squares
-from stintwise.models.moments import collect_moments, feature_dictionary, moment_sums, moments_of, net_features
+from stintwise.models.moments import feature_dictionary, moment_sums, moments_of, net_features, store_moments
 from stintwise.models.ratings import DEFAULT_PENALTY, player_frame
 from stintwise.models.ridge import ridge_path
 from stintwise.operators.design import add_player_effects, net_model_rows
@@ -45,21 +45,21 @@ def rating_forecast_check(run: LeagueRun, lam: float = DEFAULT_PENALTY) -> DataF
 
     Compares no ratings at all, plain least squares and the ridge fit.  A player
     without earlier rows is rated 0.  The loop is over seasons; each of them is a
-    model of its own, and only its player-sized sums are held at a time."""
+    model of its own, fitted in one task from its sums over pairs of players."""
     facts = reuse(roll_up(run.facts, ["season_id"]))
     seasons = sorted(row[0] for row in facts.select("season_id").distinct().collect())
     checks = run.spark.createDataFrame([], FORECAST_SCHEMA)
     for season in seasons[1:]:
         earlier, own = (net_model_rows(net_stints_from_facts(facts.where(part))) for part in (F.col("season_id") < season, F.col("season_id") == season))
-        m = collect_moments(net_features(reuse(earlier)))
-        if m.sw <= 0:
+        m = store_moments(net_features(reuse(earlier)))
+        fits = m.fit(lambda m: (m.sy / m.sw, ridge_path(m, [lam]), *smallest_least_squares(m)) if m.sw > 0 else None)
+        if fits is None:
             continue
-        ridge = ridge_path(m, [lam])
-        plain, plain_intercept = smallest_least_squares(m)
+        mean, ridge, plain, plain_intercept = fits
         table = pd.DataFrame({"player_id": m.names.astype(str), "apm": plain, "rapm": ridge.coefficients[0]})
         effects = add_player_effects(own, player_frame(run.spark, table, "player_id string, apm double, rapm double"), ["apm", "rapm"])
         models = {
-            "none": F.lit(m.sy / m.sw),
+            "none": F.lit(mean),
             "apm": F.col("apm") + F.lit(plain_intercept),
             "rapm": F.col("rapm") + F.lit(float(ridge.intercepts[0])),
         }

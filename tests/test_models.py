@@ -266,3 +266,15 @@ def test_feature_dictionary_refuses_shared_keys(spark, rows, monkeypatch):
     monkeypatch.setattr(M, "feature_key", lambda name: F.length(name).cast("long"))
     with pytest.raises(ValueError, match="share a 64-bit key"):
         M.feature_dictionary(generic)
+
+
+def test_fits_leave_the_pairs_of_players_on_the_cluster(spark):
+    from stintwise.plans.reports import prepare
+
+    run = prepare(spark, read_league(spark, data_dir("sf0.001"), ("actions", "games", "boxscores", "rosters")))
+    fitted = {row.player_id: row.RAPM for row in run.rapm(50.0).collect()}
+    run.apm(None)
+    assert "net_moments" not in run.cache
+    here = R.ridge_coefficients(run.net_moments(), 50.0).set_index("feature")["coefficient"]
+    assert set(fitted) == set(here.index)
+    assert all(np.isclose(fitted[player], value, atol=1e-8) for player, value in here.items())
