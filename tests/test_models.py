@@ -278,3 +278,16 @@ def test_fits_leave_the_pairs_of_players_on_the_cluster(spark):
     here = R.ridge_coefficients(run.net_moments(), 50.0).set_index("feature")["coefficient"]
     assert set(fitted) == set(here.index)
     assert all(np.isclose(fitted[player], value, atol=1e-8) for player, value in here.items())
+
+
+def test_sums_of_parts_equal_the_sums_of_separate_groups(spark):
+    from stintwise.models.moments import feature_dictionary, moment_sums
+
+    features = "array(named_struct('feature', a, 'value', 1D), named_struct('feature', b, 'value', -1D)) features"
+    # Stints made up for this test.
+    data = [("p", "q", 3.0, 2.0, 0), ("p", "r", 1.0, 4.0, 1), ("q", "p", 5.0, 1.0, 1), ("p", "q", 2.0, 2.0, 2)]
+    rows = spark.createDataFrame(data, "a string, b string, label double, weight double, fold int").selectExpr(features, "label", "weight", "fold")
+    names = feature_dictionary(rows)
+    apart = {(r.fold, r.i, r.j): r.s for r in moment_sums(rows, names, by=["fold"]).collect()}
+    together = moment_sums(rows, names, parts=("fold", 3)).collect()
+    assert {(fold, r.i, r.j): s for r in together for fold, s in enumerate(r.s) if s} == {key: s for key, s in apart.items() if s}
