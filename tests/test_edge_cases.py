@@ -170,3 +170,16 @@ def test_actions_are_shuffled_by_game_only(spark):
     repeated = some.unionByName(some.withColumn("h1", F.lit(None).cast("string"))).unionByName(some)
     once = actions_in_order(repeated).select(ACTION_COLUMNS)
     assert once.count() == distinct_actions(repeated).count() == once.distinct().count()
+
+
+def test_only_columns_in_use_are_shuffled(spark):
+    from stintwise.operators.actions import actions_in_order
+
+    t = read_league(spark, data_dir("sf0.001"), ("actions", "games"))
+    plan = net_stints(enrich(t["actions"], t["games"]))._jdf.queryExecution().optimizedPlan().toString()
+    moved = next(line for line in reversed(plan.splitlines()) if "AS _digest" in line).split("xxhash64(")[0]
+    assert "h1#" in moved and not re.search("player_id#|remaining_period_time#|, details#", moved)
+    # A row made up for this test whose player and team have changed places is no copy.
+    one = t["actions"].where("player_id IS NOT NULL").limit(1).withColumn("team_id", F.lit(None).cast("string"))
+    other = one.withColumn("team_id", F.col("player_id")).withColumn("player_id", F.lit(None).cast("string"))
+    assert actions_in_order(one.unionByName(other).unionByName(one)).count() == 2
