@@ -8,7 +8,7 @@ zero.  The rest is a small table of (feature, weight), which every task gets.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -49,7 +49,7 @@ class Weights:
     intercept: float
 
 
-def fit(texts: list[pa.Array], labels: np.ndarray, features: Features, how: Training) -> Weights:
+def fit(texts: Iterable[pa.Array], labels: np.ndarray, features: Features, how: Training) -> Weights:
     """Fit on texts in the given order; each feature of a text counts once, however often it occurs."""
     rows: list[np.ndarray] = []
     for column in texts:
@@ -57,18 +57,12 @@ def fit(texts: list[pa.Array], labels: np.ndarray, features: Features, how: Trai
             bounds = np.searchsorted(of, np.arange(count + 1))
             found = _short(found)
             rows += [np.unique(found[a:b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-    # Sorted in place, a feature of enough texts equals the one so many places further on.
-    found = np.concatenate([*rows, np.zeros(0, np.uint32)])
-    found.sort()
-    last = max(len(found) - how.min_documents + 1, 0)
-    names = np.unique(found[:last][found[:last] == found[how.min_documents - 1 :][:last]])
-    del found
-    index = []
-    for found in rows:
+    names = _in_enough_rows(rows, how.min_documents)
+    for place, found in enumerate(rows):
         at = np.searchsorted(names, found)
         known = at < len(names)
         known[known] = names[at[known]] == found[known]
-        index.append(np.append(at[known], len(names)).astype(np.int32))  # the last feature is the intercept
+        rows[place] = np.append(at[known], len(names)).astype(np.int32)  # the last feature is the intercept
     lead, squares = np.zeros(len(names) + 1), np.zeros(len(names) + 1)
     l1 = np.full(len(names) + 1, how.l1 * np.sqrt(len(labels)))
     l1[-1] = 0
@@ -81,7 +75,7 @@ def fit(texts: list[pa.Array], labels: np.ndarray, features: Features, how: Trai
         return -shrunk / ((how.beta + np.sqrt(squares[at])) / how.alpha + how.l2)
 
     for _ in range(how.epochs):
-        for at, label in zip(index, labels, strict=True):
+        for at, label in zip(rows, labels, strict=True):
             w = weights(at)
             gradient = probability(start + w.sum()) - label
             rate = (np.sqrt(squares[at] + gradient**2) - np.sqrt(squares[at])) / how.alpha
@@ -92,6 +86,19 @@ def fit(texts: list[pa.Array], labels: np.ndarray, features: Features, how: Trai
     return Weights(names[kept], final[kept], float(start + final[-1]))
 
 
+def _in_enough_rows(rows: list[np.ndarray], least: int, parts: int = 32) -> np.ndarray:
+    """The features, in order, that at least `least` of the rows have; each row is sorted and has none twice.
+
+    One range of features is counted at a time, so the rows are never copied as a whole."""
+    starts = np.arange(parts, dtype=np.uint64) * np.uint64((1 << 32) // parts)
+    edges = [np.append(np.searchsorted(row, starts.astype(np.uint32)), len(row)) for row in rows]
+    names = [np.zeros(0, np.uint32)]
+    for part in range(parts):
+        found, counts = np.unique(np.concatenate([names[0], *[row[at[part] : at[part + 1]] for row, at in zip(rows, edges, strict=True)]]), return_counts=True)
+        names.append(found[counts >= least])
+    return np.concatenate(names)
+
+
 def _short(features: np.ndarray) -> np.ndarray:
     """The upper half of the hashes: enough for the features that keep a weight, in half the memory."""
     return (features >> np.uint64(32)).astype(np.uint32)
@@ -136,9 +143,9 @@ def train_on_spark(docs: DataFrame, labels: DataFrame, label: str, features: Fea
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches(list(batches), pa.schema({"doc_id": pa.int64(), "text": pa.string(), "label": pa.float64()}))
         order = np.argsort(_order(table["doc_id"].to_numpy()), kind="stable")
-        texts = table["text"].combine_chunks()
-        pieces = [texts.take(pa.array(part)) for part in np.array_split(order, max(len(order) // 500, 1)) if len(part)]
-        model = fit(pieces, table["label"].to_numpy()[order], features, how)
+        labels, texts = table["label"].to_numpy()[order], _pieces(table["text"], order)
+        del table  # the texts go as soon as their features are known
+        model = fit(texts, labels, features, how)
         names = np.append(model.features, np.uint32(0)).astype(np.int64)
         yield pa.RecordBatch.from_arrays([pa.array(names), pa.array(np.append(model.values, model.intercept))], ["feature", "weight"])
 
@@ -149,6 +156,14 @@ def train_on_spark(docs: DataFrame, labels: DataFrame, label: str, features: Fea
     return Weights(table["feature"].to_numpy()[:-1].astype(np.uint32), table["weight"].to_numpy()[:-1], float(table["weight"].iloc[-1]))
 
 
+def _pieces(texts: pa.ChunkedArray, order: np.ndarray) -> Iterator[pa.Array]:
+    """The texts in this order, some hundred at a time."""
+    texts = texts.combine_chunks()
+    for part in np.array_split(order, max(len(order) // 500, 1)):
+        if len(part):
+            yield texts.take(pa.array(part))
+
+
 def _order(ids: np.ndarray) -> np.ndarray:
     """A fixed shuffle of ids, so that neighbours in the table are not neighbours in training."""
     return pd.util.hash_array(ids.astype(np.int64))

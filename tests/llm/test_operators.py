@@ -270,3 +270,22 @@ def test_join_with_common_and_missing_keys(spark):
     got = {row.id: (row.key, row.value) for row in join_counted(rows, table, "key", "value").collect()}
     assert got == {at: (key, key * 10 if key in counts else None) for at, key in enumerate(keys)}
     assert join_counted(rows, table.limit(0), "key", "value").where("value IS NULL").count() == len(keys)
+
+
+def test_frequent_features_are_counted_without_a_copy_of_all():
+    import tracemalloc
+
+    import numpy as np
+
+    from stintwise.llm.linear import _in_enough_rows
+
+    random = np.random.default_rng(5)
+    rows = [np.unique(random.integers(0, 1 << 20, 20_000, dtype=np.uint32) << np.uint32(12)) for _ in range(100)]
+    tracemalloc.start()
+    names = _in_enough_rows(rows, 8)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    found, counts = np.unique(np.concatenate(rows), return_counts=True)
+    assert np.array_equal(names, found[counts >= 8])
+    assert peak < sum(row.nbytes for row in rows) / 2
+    assert not len(_in_enough_rows([], 1))
