@@ -2,26 +2,12 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stintwise.functions.lineage import checkpoint_dir, reuse
-
-
-def stored(df: DataFrame) -> DataFrame:
-    """Write `df` as Parquet below the checkpoint folder and read it back.
+from stintwise.functions.lineage import stored
 
-    Like a checkpoint it survives lost executors, but it is compressed by column and
-    later reads skip the columns they do not need.
-    """
-    folder = checkpoint_dir(df.sparkSession)
-    if not folder:
-        return reuse(df)
-    path = f"{folder}/{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["given_back", "set_aside", "stored"]
 
 
 def set_aside(docs: DataFrame) -> DataFrame:

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stintwise.functions.lineage import reuse
+from stintwise.functions.lineage import reuse, stored
 from stintwise.models.moments import feature_dictionary, moment_sums, moments_over_same_pairs, net_features
 from stintwise.models.ratings import DEFAULT_PENALTY
 from stintwise.models.ridge import ridge_path
@@ -36,8 +37,9 @@ def rating_history(run: LeagueRun, games: DataFrame, lam: float = DEFAULT_PENALT
     possessions behind it.
 
     Most stints never come back, so the model's sums are formed once for each span of
-    months in which a stint stays as it is, and each month adds up the spans that it lies
-    in; one task then fits one month.  Games without a tip-off time are left out."""
+    months in which a stint stays as it is.  Each pair of players then gets a column for
+    every month, the sum of the spans that it lies in, and one task fits one month from
+    its column alone.  Games without a tip-off time are left out."""
     month = F.trunc(F.col("tipoff").cast("date"), "month")
     dated = games.select(*GAME_KEY, month.alias("month")).where("month IS NOT NULL").distinct()
     months = sorted(row[0] for row in dated.select("month").distinct().collect())
@@ -52,22 +54,24 @@ def rating_history(run: LeagueRun, games: DataFrame, lam: float = DEFAULT_PENALT
     rows = reuse(net_features(net_model_rows(stints, by=span)).select(*span, "features", "label", "weight"))
     names = feature_dictionary(rows)
     players = names["feature"].to_numpy().astype(str)
-    lasting = moment_sums(rows, names, by=span).withColumn("at", F.explode(F.sequence("since", F.col("until") - 1)))
-    sums = lasting.groupBy("at", "i", "j").agg(F.sum("s").alias("s"))
+    spans = moment_sums(rows, names, by=span).groupBy("i", "j").agg(F.collect_list(F.struct(*span, "s")).alias("spans"))
 
-    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        at = 0
+    def sum_at(month: int):
+        lasting = F.filter("spans", lambda x: (x["since"] <= month) & (x["until"] > month))
+        return F.aggregate(lasting, F.lit(0.0), lambda total, x: total + x["s"]).alias(f"s{month}")
 
-        def parts():
-            nonlocal at
-            for batch in batches:
-                at = batch["at"][0].as_py()
-                yield tuple(batch[name].to_numpy() for name in "ijs")
+    sums = stored(spans.select("i", "j", *map(sum_at, range(len(months)))))
 
-        (m,) = moments_over_same_pairs(parts(), players)
-        seen = np.flatnonzero(m.gram.diagonal)  # an indicator is 1 or -1, so its square sums up the weights
-        rating = ridge_path(m, [lam]).coefficients[0][seen]
-        columns = [pa.array([months[at]] * len(seen), pa.date32()), pa.array(players[seen]), pa.array(rating), pa.array(m.gram.diagonal[seen])]
-        yield pa.RecordBatch.from_arrays(columns, ["month", "player_id", "RAPM", "possessions"])
+    def fitted_at(month: int) -> DataFrame:
+        columns = ["i", "j", f"s{month}"]
 
-    return sums.groupBy("at").applyInArrow(fit, schema)
+        def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for m in moments_over_same_pairs((tuple(batch[name].to_numpy() for name in columns) for batch in batches), players):
+                seen = np.flatnonzero(m.gram.diagonal)  # an indicator is 1 or -1, so its square sums up the weights
+                rating = ridge_path(m, [lam]).coefficients[0][seen]
+                found = [pa.array([months[month]] * len(seen), pa.date32()), pa.array(players[seen]), pa.array(rating), pa.array(m.gram.diagonal[seen])]
+                yield pa.RecordBatch.from_arrays(found, ["month", "player_id", "RAPM", "possessions"])
+
+        return sums.select(columns).where(F.col(f"s{month}") != 0).coalesce(1).mapInArrow(fit, schema)
+
+    return reduce(DataFrame.unionByName, map(fitted_at, range(len(months))))

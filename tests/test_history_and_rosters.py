@@ -82,6 +82,12 @@ def test_history_equals_fits_to_the_games_so_far(league):
         assert np.allclose([history[month][p][1] for p, _ in listed], [weight for _, weight in listed])
 
 
+def test_months_are_fitted_without_a_shuffle_of_their_own(league):
+    tables, run = league
+    plan = rating_history(run, tables["games"])._jdf.queryExecution().executedPlan().toString()
+    assert "MapInArrow" in plan and "Exchange" not in plan
+
+
 @pytest.mark.parametrize("seed", range(12))
 def test_search_finds_the_best_of_all_units(seed):
     rng = np.random.default_rng(seed)
