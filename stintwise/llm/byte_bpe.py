@@ -28,6 +28,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
+from stintwise.llm.memory import release_memory
+
 #: How byte-level BPE vocabularies of this family split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -219,7 +221,7 @@ def encode_texts(docs: DataFrame, vocabulary_path: str, pattern: str = SPLIT_PAT
                 yield pa.RecordBatch.from_arrays([*part.columns, *new], names=schema.names)
         codec.db.close()
         del codec
-        pa.default_memory_pool().release_unused()
+        release_memory()
 
     return docs.mapInArrow(encode, schema).withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("long"))
 

@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stintwise.llm.memory import release_memory
+
 #: Turns an Arrow text column into slices of (first row, rows in the slice, features, row of each feature).
 Features = Callable[[pa.Array], Iterator[tuple[int, int, np.ndarray, np.ndarray]]]
 
@@ -148,6 +150,8 @@ def train_on_spark(docs: DataFrame, labels: DataFrame, label: str, features: Fea
         model = fit(texts, labels, features, how)
         names = np.append(model.features, np.uint32(0)).astype(np.int64)
         yield pa.RecordBatch.from_arrays([pa.array(names), pa.array(np.append(model.values, model.intercept))], ["feature", "weight"])
+        del labels, texts, model, names
+        release_memory()
 
     rows = rows.select(F.col("doc_id").cast("long").alias("doc_id"), "text", "label").repartition(1)
     table = rows.mapInArrow(train, schema).toPandas()
